@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import levels, usage
+from loglens.operators import events, levels, usage
 from loglens.sources import tables
 
 
@@ -93,3 +93,54 @@ def application_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.cluster_daily_usage(application_timeline(spark, data_dir))
+
+
+# ------------------------------------------------------------ driver events
+
+def executor_resource_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.executor_resource_requests(tables.log_lines(spark, data_dir))
+
+
+def task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.task_durations(tables.log_lines(spark, data_dir))
+
+
+def stage_task_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.stage_task_skew(task_durations(spark, data_dir))
+
+
+def approx_task_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.approx_task_duration_quantiles(task_durations(spark, data_dir))
+
+
+def input_split_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.input_split_volume(tables.log_lines(spark, data_dir))
+
+
+def python_runner_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.python_runner_timings(tables.log_lines(spark, data_dir))
+
+
+def memory_block_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.memory_block_usage(tables.log_lines(spark, data_dir))
+
+
+def containers_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.containers_per_host(tables.log_lines(spark, data_dir))
+
+
+def approx_distinct_hosts_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.approx_distinct_hosts_per_cluster(tables.log_lines(spark, data_dir))
+
+
+def application_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.log_lines(spark, data_dir)
+    return events.application_outcomes(lines, usage.application_timeline(lines))
+
+
+def lost_tasks_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.lost_tasks_by_host(tables.log_lines(spark, data_dir))
+
+
+def failed_container_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.failed_container_exits(tables.log_lines(spark, data_dir))
