@@ -39,3 +39,13 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return F.timestamp_diff("SECOND", s, e)
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock time truncated to the hour, still ``timestamp_ntz``.
+
+    ``date_trunc`` would return a zoned timestamp interpreted in the session
+    time zone, which shifts wall-clock hours inside daylight-saving gaps.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

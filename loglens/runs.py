@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import events, levels, usage
+from loglens.operators import activity, entries, events, graph, levels, usage
 from loglens.sources import tables
 
 
@@ -144,3 +144,46 @@ def lost_tasks_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_container_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.failed_container_exits(tables.log_lines(spark, data_dir))
+
+
+# ------------------------------------------------------ activity and entries
+
+def hourly_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.hourly_level_counts(tables.log_lines(spark, data_dir))
+
+
+def error_rate_by_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.error_rate_by_application(tables.log_lines(spark, data_dir))
+
+
+def error_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.error_spike_hours(tables.log_lines(spark, data_dir))
+
+
+def out_of_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.out_of_order_lines(tables.log_lines(spark, data_dir))
+
+
+def application_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.application_idle_gaps(tables.log_lines(spark, data_dir))
+
+
+def log_template_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.log_template_counts(tables.log_lines(spark, data_dir))
+
+
+def approx_top_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_templates(tables.log_lines(spark, data_dir), k=20)
+
+
+def multiline_entry_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entries.assemble_entries(tables.log_lines(spark, data_dir))
+
+
+def exception_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    assembled = entries.assemble_entries(tables.log_lines(spark, data_dir), keep_lines=True)
+    return entries.exception_class_counts(assembled)
+
+
+def host_application_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.host_application_components(tables.log_lines(spark, data_dir))
