@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import activity, entries, events, graph, levels, usage
+from loglens.operators import activity, daily, entries, events, graph, levels, trips, usage
 from loglens.sources import tables
 
 
@@ -187,3 +187,61 @@ def exception_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_application_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.host_application_components(tables.log_lines(spark, data_dir))
+
+
+# --------------------------------------------------------------------- trips
+
+def daily_trip_metrics_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.daily_trip_metrics(tables.trips(spark, data_dir), exact_percentile=True)
+
+
+def trip_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.row_counts(tables.trips(spark, data_dir), year=2021)
+
+
+def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.period_totals(daily_trip_metrics_exact(spark, data_dir))
+
+
+def sql_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.sql_trip_count(spark, tables.trips(spark, data_dir), view="taxi_trips")
+
+
+def trip_schema_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.schema_preview(tables.trips(spark, data_dir))
+
+
+def approx_daily_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.approx_daily_fare_quantiles(tables.trips(spark, data_dir))
+
+
+def zone_daily_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.zone_daily_pickups(tables.trips(spark, data_dir), tables.zones(spark, data_dir))
+
+
+def top_pickup_zones_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.top_pickup_zones_per_month(tables.trips(spark, data_dir), tables.zones(spark, data_dir))
+
+
+def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.hourly_demand_profile(tables.trips(spark, data_dir))
+
+
+def payment_mix_tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.payment_mix_tip_rate(tables.trips(spark, data_dir))
+
+
+def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.borough_flow_matrix(tables.trips(spark, data_dir), tables.zones(spark, data_dir))
+
+
+def monthly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.monthly_revenue_rollup(tables.trips(spark, data_dir))
+
+
+def late_trip_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.late_trip_arrivals(tables.trips(spark, data_dir))
+
+
+def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.trip_speed_outliers(tables.trips(spark, data_dir))
