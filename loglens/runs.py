@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import activity, daily, entries, events, graph, levels, trips, usage
+from loglens.operators import (
+    activity,
+    daily,
+    distributions,
+    entries,
+    events,
+    graph,
+    levels,
+    reports,
+    trips,
+    usage,
+)
 from loglens.sources import tables
 
 
@@ -245,3 +256,34 @@ def late_trip_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trip_speed_outliers(tables.trips(spark, data_dir))
+
+
+# ------------------------------------------------------ distributions, reports
+
+def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.duration_histogram(application_duration(spark, data_dir))
+
+
+def duration_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.duration_kde(application_duration(spark, data_dir))
+
+
+def busiest_cluster_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    timeline = application_timeline(spark, data_dir)
+    return distributions.busiest_cluster_durations(
+        usage.application_duration(timeline), usage.cluster_summary(timeline)
+    )
+
+
+def level_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.log_lines(spark, data_dir)
+    return reports.level_report(levels.level_totals(lines), levels.level_percentages(lines))
+
+
+def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    timeline = application_timeline(spark, data_dir)
+    return reports.usage_report(usage.usage_totals(timeline), usage.cluster_summary(timeline))
+
+
+def daily_top5_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_top5_report(daily_trip_metrics_exact(spark, data_dir))
