@@ -53,23 +53,28 @@ def level_counts_all(lines: DataFrame) -> DataFrame:
     ).select("log_level", "count", "rank")
 
 
-def level_totals(lines: DataFrame) -> DataFrame:
-    """One row: ``total_lines, levelled_lines, distinct_levels`` (also when empty).
-
-    Derived from the per-level counts, so the log is scanned once.
-    """
-    counts = level_counts(lines, keep_unlevelled=True)
+def totals_from_counts(counts_all: DataFrame) -> DataFrame:
+    """One row of totals from ``level_counts(..., keep_unlevelled=True)``."""
     levelled = F.col("log_level") != ""
-    return counts.agg(
+    return counts_all.agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_lines"),
         F.coalesce(F.sum(F.when(levelled, F.col("count"))), F.lit(0)).cast("bigint").alias("levelled_lines"),
         F.count_if(levelled).cast("bigint").alias("distinct_levels"),
     )
 
 
-def level_percentages(lines: DataFrame) -> DataFrame:
-    """``log_level, count, percent``: each level's share of the levelled lines."""
-    counts = level_counts(lines)
+def level_totals(lines: DataFrame) -> DataFrame:
+    """One row: ``total_lines, levelled_lines, distinct_levels`` (also when empty).
+
+    Derived from the per-level counts, so the log is scanned once.
+    """
+    return totals_from_counts(level_counts(lines, keep_unlevelled=True))
+
+
+def percentages_from_counts(counts: DataFrame) -> DataFrame:
+    """``log_level, count, percent`` from per-level counts (levelled lines only)."""
+    counts = counts.where(F.col("log_level") != "")
+    # One row per level: the unpartitioned window holds at most four rows.
     total = F.sum("count").over(Window.partitionBy())
     return counts.select(
         "log_level",
@@ -78,6 +83,11 @@ def level_percentages(lines: DataFrame) -> DataFrame:
     )
 
 
+def level_percentages(lines: DataFrame) -> DataFrame:
+    """``log_level, count, percent``: each level's share of the levelled lines."""
+    return percentages_from_counts(level_counts(lines))
+
+
 def level_token_counts(lines: DataFrame) -> DataFrame:
     """``level_token, occurrences, lines``: every level word occurrence counts."""
     tokens = F.regexp_extract_all(F.col("value"), F.lit(patterns.LEVEL), 1)

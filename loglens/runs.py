@@ -23,6 +23,8 @@ from loglens.operators import (
     trips,
     usage,
 )
+from loglens.plans import jobs
+from loglens.session import fresh_dir
 from loglens.sources import tables
 
 
@@ -287,3 +289,28 @@ def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_top5_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_top5_report(daily_trip_metrics_exact(spark, data_dir))
+
+
+# ---------------------------------------------------------------------- jobs
+
+def log_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "log_level_job")
+    return jobs.log_level_job(spark, tables.log_lines(spark, data_dir), out)
+
+
+def cluster_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "cluster_usage_job")
+    return jobs.cluster_usage_job(spark, tables.log_lines(spark, data_dir), out)
+
+
+def duration_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the timeline with the usage job, then profile durations from the saved file."""
+    usage_out = fresh_dir(spark, "cluster_usage_job")
+    jobs.cluster_usage_job(spark, tables.log_lines(spark, data_dir), usage_out)
+    out = fresh_dir(spark, "duration_profile_job")
+    return jobs.duration_profile_job(spark, f"{usage_out}/timeline.csv", out)
+
+
+def daily_trip_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "daily_trip_summary_job")
+    return jobs.daily_trip_summary_job(spark, tables.trips(spark, data_dir), out, year=2021)
