@@ -23,7 +23,7 @@ from loglens.operators import (
     trips,
     usage,
 )
-from loglens.plans import jobs
+from loglens.plans import jobs, trip_quality
 from loglens.session import fresh_dir
 from loglens.sources import tables
 
@@ -314,3 +314,14 @@ def duration_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_trip_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "daily_trip_summary_job")
     return jobs.daily_trip_summary_job(spark, tables.trips(spark, data_dir), out, year=2021)
+
+
+# -------------------------------------------------------------- trip quality
+
+def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_quality.dedup_trips(spark, tables.trips(spark, data_dir), fresh_dir(spark, "trip_dedup"))
+
+
+def trip_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "trip_validation")
+    return trip_quality.quarantine_trips(spark, tables.trips(spark, data_dir), out)

@@ -60,3 +60,30 @@ def test_schema_preview(spark, sf_dir):
     assert rows[1].data_type == "timestamp_ntz"
     assert [r.ordinal for r in rows] == list(range(1, 21))
     assert all(r.nullable for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_dedup_report(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(runs.trip_dedup(spark, data_dir), trips.TRIP_DEDUP_SQL, data_dir)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_validation_keeps_every_row(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(runs.trip_validation_quarantine(spark, data_dir), trips.TRIP_VALIDATION_QUARANTINE_SQL, data_dir)
+
+
+def test_validation_writes_clean_and_quarantine_tables(spark, sf_dir):
+    import tempfile
+
+    from loglens.plans import trip_quality
+    from loglens.sources import tables
+
+    out = tempfile.mkdtemp(prefix="loglens-q-") + "/run"
+    every = trip_quality.quarantine_trips(spark, tables.trips(spark, sf_dir), out)
+    clean = trip_quality.clean_trips(spark, out)
+    bad = trip_quality.quarantined_trips(spark, out)
+    assert clean.count() + bad.count() == every.count() == tables.trips(spark, sf_dir).count()
+    assert bad.where("reason = ''").count() == 0
+    assert clean.where("reason != ''").count() == 0
