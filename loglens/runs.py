@@ -23,7 +23,7 @@ from loglens.operators import (
     trips,
     usage,
 )
-from loglens.plans import jobs, trip_quality
+from loglens.plans import incremental, jobs, trip_quality
 from loglens.session import fresh_dir
 from loglens.sources import tables
 
@@ -325,3 +325,30 @@ def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "trip_validation")
     return trip_quality.quarantine_trips(spark, tables.trips(spark, data_dir), out)
+
+
+# ------------------------------------------------------ incremental ingestion
+
+def log_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest in two runs (files modified before 2023-09-01, then all), then once more.
+
+    The last run finds nothing new; the table equals a single full ingest.
+    """
+    lines = tables.log_lines(spark, data_dir)
+    early = incremental.files_modified_before(tables.log_listing(spark, data_dir), "2023-09-01 00:00:00")
+    store = incremental.LineStore(spark, fresh_dir(spark, "log_ingest"))
+    store.ingest(lines.join(early, "file_path", "left_semi"))
+    store.ingest(lines)
+    store.ingest(lines)
+    return store.table()
+
+
+def timeline_merge_upsert(spark: SparkSession, data_dir: str, cutoff_utc: str = "2023-09-01 00:00:00") -> DataFrame:
+    """Timeline of files modified before ``cutoff_utc``, then merged with the rest."""
+    lines = tables.log_lines(spark, data_dir)
+    early = incremental.files_modified_before(tables.log_listing(spark, data_dir), cutoff_utc)
+    first = lines.join(early, "file_path", "left_semi")
+    second = lines.join(early, "file_path", "left_anti")
+    table = incremental.VersionedTable(spark, fresh_dir(spark, "timeline"))
+    incremental.upsert_timeline(table, usage.application_timeline(first))
+    return incremental.upsert_timeline(table, usage.application_timeline(second))
