@@ -49,3 +49,22 @@ def hour_start(ts: Column | str) -> Column:
     """
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """The wall-clock time as a zoned instant, read as if it were UTC.
+
+    Streaming watermarks need ``TIMESTAMP``; going through epoch microseconds
+    keeps the mapping independent of the session time zone.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c))
+
+
+def instant_utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant (inverse of ``wall_clock_instant`` for dates)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

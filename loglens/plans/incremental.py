@@ -16,9 +16,9 @@ Readers see only batches recorded in the log.  A run that dies before step 3
 leaves rows that no reader sees, and the next run ingests those files again
 under a new batch, so nothing is lost or counted twice.
 
-The timeline is a versioned table: each merge writes a new version folder
-(``version=N``) and readers take the newest, so a reader never sees a
-half-written merge.
+The timeline is a ``VersionedTable``: each merge publishes a new version and
+readers take the newest committed one, so a reader never sees a half-written
+merge.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from loglens.functions import logs
 from loglens.operators import oracle_sql as q
 from loglens.operators import usage
+from loglens.sinks.versioned import VersionedTable, path_exists
 
 LINE_COLUMNS = [
     "file_path",
@@ -44,22 +45,6 @@ LINE_COLUMNS = [
 ]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _child_names(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath)]
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The parsed line table's columns, one row per (file_path, line_no)."""
     return (
@@ -97,7 +82,7 @@ class LineStore:
         self.quarantine_path = f"{self.root}/quarantine"
 
     def ingested_files(self) -> DataFrame:
-        if not _exists(self.spark, self.log_path):
+        if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], "file_path string, batch_id string")
         return self.spark.read.parquet(self.log_path)
 
@@ -124,7 +109,7 @@ class LineStore:
         return batch
 
     def _committed(self, path: str, schema: str) -> DataFrame | None:
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         # One row per batch: bounded by the number of runs.
         batches = self.ingested_files().select("batch_id").distinct()
@@ -177,38 +162,11 @@ def merge_timeline_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-class VersionedTable:
-    """A table whose writes are new ``version=N`` folders; readers take the newest."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def versions(self) -> list[int]:
-        out = []
-        for name in _child_names(self.spark, self.root):
-            if name.startswith("version="):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def latest(self) -> DataFrame | None:
-        v = self.versions()
-        if not v:
-            return None
-        return self.spark.read.parquet(f"{self.root}/version={v[-1]:06d}")
-
-    def write(self, df: DataFrame) -> int:
-        v = self.versions()
-        nxt = (v[-1] + 1) if v else 1
-        df.write.parquet(f"{self.root}/version={nxt:06d}")
-        return nxt
-
-
-def upsert_timeline(table: VersionedTable, incoming: DataFrame) -> DataFrame:
+def upsert_timeline(table: VersionedTable, incoming: DataFrame, version: int | None = None) -> DataFrame:
     """Merge ``incoming`` timeline rows into the table; returns the new version."""
     current = table.latest()
     merged = incoming if current is None else merge_timeline_rows(current, incoming)
-    table.write(merged.select(*usage.TIMELINE_COLUMNS))
+    table.write(merged.select(*usage.TIMELINE_COLUMNS), version=version)
     return table.latest()
 
 

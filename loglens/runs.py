@@ -25,6 +25,7 @@ from loglens.operators import (
 )
 from loglens.plans import incremental, jobs, trip_quality
 from loglens.session import fresh_dir
+from loglens.sinks.versioned import VersionedTable
 from loglens.sources import tables
 
 
@@ -349,6 +350,6 @@ def timeline_merge_upsert(spark: SparkSession, data_dir: str, cutoff_utc: str =
     early = incremental.files_modified_before(tables.log_listing(spark, data_dir), cutoff_utc)
     first = lines.join(early, "file_path", "left_semi")
     second = lines.join(early, "file_path", "left_anti")
-    table = incremental.VersionedTable(spark, fresh_dir(spark, "timeline"))
+    table = VersionedTable(spark, fresh_dir(spark, "timeline"))
     incremental.upsert_timeline(table, usage.application_timeline(first))
     return incremental.upsert_timeline(table, usage.application_timeline(second))
