@@ -19,12 +19,13 @@ from loglens.operators import (
     events,
     graph,
     levels,
+    models,
     reports,
     trips,
     usage,
 )
 from loglens.plans import incremental, jobs, trip_quality
-from loglens.session import fresh_dir
+from loglens.session import ensure_checkpoint_dir, fresh_dir
 from loglens.sinks.versioned import VersionedTable
 from loglens.sources import tables
 
@@ -353,3 +354,25 @@ def timeline_merge_upsert(spark: SparkSession, data_dir: str, cutoff_utc: str =
     table = VersionedTable(spark, fresh_dir(spark, "timeline"))
     incremental.upsert_timeline(table, usage.application_timeline(first))
     return incremental.upsert_timeline(table, usage.application_timeline(second))
+
+
+# -------------------------------------------------------------------- models
+
+def tip_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return models.tip_amount_model(tables.trips(spark, data_dir))
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return models.trip_duration_model(tables.trips(spark, data_dir))
+
+
+def application_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.log_lines(spark, data_dir)
+    return models.application_profiles(
+        usage.application_timeline(lines),
+        usage.container_inventory(lines),
+        events.task_durations(lines),
+        activity.error_rate_by_application(lines),
+    )
