@@ -20,6 +20,7 @@ from loglens.operators import (
     graph,
     levels,
     models,
+    parsing,
     reports,
     trips,
     usage,
@@ -376,3 +377,7 @@ def application_profile_clusters(spark: SparkSession, data_dir: str) -> DataFram
         events.task_durations(lines),
         activity.error_rate_by_application(lines),
     )
+
+
+def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.parse_log_lines(tables.log_lines(spark, data_dir))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from loglens import runs
-from loglens.operators import levels, usage
+from loglens.operators import levels, parsing, usage
 
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (runs.parse_log_lines, parsing.PARSE_LOG_LINES_SQL),
     (runs.level_counts_all, levels.LEVEL_COUNTS_ALL_SQL),
     (runs.level_totals, levels.LEVEL_TOTALS_SQL),
     (runs.level_percentages, levels.LEVEL_PERCENTAGES_SQL),
