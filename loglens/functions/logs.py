@@ -44,11 +44,11 @@ def parse_log_time(ts_text: ColumnOrName, strict: bool = False) -> Column:
         return F.substring(text, pos, 2).try_cast("int")
 
     second = field(16)
-    parsed = F.when(
-        second < 60,
-        F.try_make_timestamp_ntz(
-            field(1) + F.lit(2000), field(4), field(7), field(10), field(13), second
-        ),
+    # The second-60 guard sits on the seconds argument only, so every use of
+    # the timestamp text is always evaluated and whole-stage code generation
+    # shares one regex result among the six fields.
+    parsed = F.try_make_timestamp_ntz(
+        field(1) + F.lit(2000), field(4), field(7), field(10), field(13), F.when(second < 60, second)
     )
     if strict:
         parsed = F.when(

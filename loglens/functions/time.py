@@ -12,6 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
 def ntz_literal(text: str) -> Column:
     """A ``timestamp_ntz`` literal from ``YYYY-MM-DD HH:MM:SS`` text."""
     return F.expr(f"TIMESTAMP_NTZ '{text}'")
@@ -46,12 +49,12 @@ def hour_start(ts: Column | str) -> Column:
 
     ``date_trunc`` would return a zoned timestamp interpreted in the session
     time zone, which shifts wall-clock hours inside daylight-saving gaps.
+    Whole hours since the epoch are counted and added back, which references
+    ``ts`` once.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
-
-
-_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    epoch = F.expr(_EPOCH_NTZ)
+    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, c), epoch)
 
 
 def wall_clock_instant(ts: Column | str) -> Column:

@@ -26,9 +26,10 @@ def hourly_level_counts(lines: DataFrame) -> DataFrame:
             hour_start(logs.log_time("value")).alias("hour_start"),
             logs.log_level("value").alias("log_level"),
         )
-        .where(F.col("hour_start").isNotNull())
         .groupBy("file_path", "hour_start", "log_level")
         .agg(F.count(F.lit(1)).alias("n"))
+        # Untimed lines form one NULL-hour group per file, dropped after the partial count.
+        .where(F.col("hour_start").isNotNull())
     )
     return (
         per_file.select(logs.cluster_id().alias("cluster_id"), "hour_start", "log_level", "n")
@@ -74,9 +75,9 @@ def error_spike_hours(lines: DataFrame, sigmas: float = 3.0) -> DataFrame:
             hour_start(logs.log_time("value")).alias("hour_start"),
             (logs.log_level("value") == "ERROR").alias("is_error"),
         )
-        .where(F.col("hour_start").isNotNull())
         .groupBy("file_path", "hour_start")
         .agg(F.count_if("is_error").alias("e"))
+        .where(F.col("hour_start").isNotNull())
     )
     hourly = (
         per_file.select(logs.cluster_id().alias("cluster_id"), "hour_start", "e")
@@ -143,8 +144,8 @@ def application_idle_gaps(lines: DataFrame) -> DataFrame:
     """
     per_file = (
         lines.select("file_path", logs.log_time("value").alias("t"))
-        .where(F.col("t").isNotNull())
         .distinct()
+        .where(F.col("t").isNotNull())
     )
     times = (
         per_file.select(logs.application_id().alias("application_id"), "t")

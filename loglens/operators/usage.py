@@ -29,12 +29,17 @@ def timed_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def file_time_ranges(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """``file_path, start_time, end_time`` of the timed lines of each file."""
+    """``file_path, start_time, end_time`` of the timed lines of each file.
+
+    ``min`` and ``max`` skip untimed lines (NULL times) by themselves; files
+    without any timed line are dropped after the aggregate, so the time is
+    parsed once per line and never again in a filter.
+    """
     return (
         lines.select("file_path", logs.log_time("value", strict=strict).alias("log_time"))
-        .where(F.col("log_time").isNotNull())
         .groupBy("file_path")
         .agg(F.min("log_time").alias("start_time"), F.max("log_time").alias("end_time"))
+        .where(F.col("start_time").isNotNull())
     )
 
 
