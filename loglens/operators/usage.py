@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loglens.functions import logs, patterns
 from loglens.functions.time import seconds_between
 from loglens.operators import oracle_sql as q
+from loglens.operators.ranking import running_total
 
 TIMELINE_COLUMNS = ["cluster_id", "application_id", "app_number", "start_time", "end_time"]
 
@@ -195,17 +196,23 @@ def application_concurrency(timeline: DataFrame) -> DataFrame:
 
     A sweep over start (+1) and end (-1) events ordered by time, starts before
     ends at the same instant so that touching closed intervals overlap.  The
-    window sees one row per application event of a cluster, never log lines.
+    running count is a distributed grouped running total, so a cluster that
+    holds most applications is still split across tasks.
     """
-    starts = timeline.select("cluster_id", F.col("start_time").alias("t"), F.lit(0).alias("kind"), F.lit(1).alias("delta"))
-    ends = timeline.select("cluster_id", F.col("end_time").alias("t"), F.lit(1).alias("kind"), F.lit(-1).alias("delta"))
-    w = Window.partitionBy("cluster_id").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    running = starts.unionByName(ends).withColumn("running", F.sum("delta").over(w))
+    starts = timeline.select(
+        "cluster_id", "application_id", F.col("start_time").alias("t"), F.lit(0).alias("kind"), F.lit(1).alias("delta")
+    )
+    ends = timeline.select(
+        "cluster_id", "application_id", F.col("end_time").alias("t"), F.lit(1).alias("kind"), F.lit(-1).alias("delta")
+    )
+    order = [F.col("t"), F.col("kind"), F.col("application_id")]
+    running = running_total(starts.unionByName(ends), "cluster_id", order, "delta", "running")
     per_start = running.where(F.col("kind") == 0)
     best = per_start.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("applications"),
         F.max("running").alias("max_concurrent"),
     )
+    # One row per cluster on the right side.
     first_peak = (
         per_start.join(best, "cluster_id")
         .where(F.col("running") == F.col("max_concurrent"))
