@@ -19,15 +19,20 @@ def scan_text_logs(
     paths: str | Sequence[str],
     recursive: bool = True,
     with_path: bool = True,
+    line_sep: str | None = "\n",
 ) -> DataFrame:
     """Read every line of every file under ``paths`` (globs allowed).
 
     Returns ``value string`` and, with ``with_path``, ``file_path string``.
     A path that matches nothing raises, so an empty run cannot pass silently.
-    Works for local folders and object stores (``s3a://`` with the Hadoop AWS
-    connector on the classpath).
+    Lines end at ``\n`` only, so a trailing carriage return stays part of the
+    line; ``line_sep=None`` restores Spark's any-newline splitting.  Works for
+    local folders and object stores (``s3a://`` with the Hadoop AWS connector
+    on the classpath).
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     path_list = [paths] if isinstance(paths, str) else list(paths)
     df = reader.text(path_list)
     if with_path:
