@@ -29,18 +29,16 @@ def assemble_entries(lines: DataFrame, keep_lines: bool = False) -> DataFrame:
         .withColumn("is_head", F.col("value").rlike(patterns.TIMESTAMP_HEAD))
     )
     running = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    whole_file = Window.partitionBy("file_path")
+    # Lines before a file's first head get no head (NULL) and so form one group
+    # per file, whose first line is its head; no whole-file window is needed.
     tagged = distinct.withColumn(
-        "head_line_no",
-        F.coalesce(
-            F.max(F.when(F.col("is_head"), F.col("line_no"))).over(running),
-            F.min("line_no").over(whole_file),
-        ),
+        "_head", F.max(F.when(F.col("is_head"), F.col("line_no"))).over(running)
     )
-    grouped = tagged.groupBy("file_path", "head_line_no").agg(
+    grouped = tagged.groupBy("file_path", "_head").agg(
+        F.coalesce(F.col("_head"), F.min("line_no")).alias("head_line_no"),
         F.count(F.lit(1)).cast("int").alias("n_lines"),
         F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("_parts"),
-        F.max(F.when(F.col("line_no") == F.col("head_line_no"), F.col("is_head"))).alias("_headed"),
+        F.max(F.col("_head").isNotNull()).alias("_headed"),
     )
     head_value = F.col("_parts")[0]["value"]
     text_lines = F.transform("_parts", lambda p: p["value"])
