@@ -58,3 +58,36 @@ def per_file_rows(spark: SparkSession, root: str) -> DataFrame:
     """
     df = spark.read.option("ignoreCorruptFiles", "true").parquet(root)
     return df.select(F.col("_metadata.file_path").alias("file"), *df.columns)
+
+
+def list_data_files(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the data files under ``root`` (recursively; hidden and marker files skipped)."""
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(hroot, True)
+    out = []
+    while it.hasNext():
+        p = it.next().getPath()
+        if not p.getName().startswith(("_", ".")):
+            out.append(p.toUri().toString())
+    return sorted(out)
+
+
+def file_read_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per data file under ``root``: rows read and whether any row could be read.
+
+    The listing (one row per file, taken from storage metadata) is joined with
+    the rows actually read while skipping unreadable files, so a corrupt file
+    shows up with ``rows = 0`` instead of failing the whole read.
+    """
+    listed = spark.createDataFrame([(f,) for f in list_data_files(spark, root)], "file string")
+    read = per_file_rows(spark, root).groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+    # Paths from the listing and from the scan may differ in their scheme prefix.
+    norm = F.regexp_replace(F.col("file"), "^file:(//)?", "file:")
+    return (
+        listed.withColumn("_k", norm)
+        .join(read.withColumn("_k", norm).drop("file"), "_k", "left")
+        .select("file", F.coalesce("rows", F.lit(0)).alias("rows"))
+        .withColumn("readable", F.col("rows") > 0)
+    )
