@@ -418,3 +418,129 @@ SELECT {q.APPLICATION_ID} AS application_id, CAST(regexp_extract(value, '{_FC}',
        count(*) AS events, count(DISTINCT regexp_extract(value, '{_FC}', 1)) AS containers
 FROM {_dedup('Container marked as failed', _FC)} GROUP BY 1, 2
 """
+
+
+# ------------------------------------------------------- stages, shuffles, broadcasts
+
+STAGE_FINISHED = r"(ResultStage|ShuffleMapStage) (\d+) \((\S+) at ([^)]*)\) finished in (\d+(?:\.\d+)?) s"
+SHUFFLE_FETCH = r"Getting (\d+) non-empty blocks out of (\d+) blocks"
+BROADCAST_READ = r"Reading broadcast variable (\d+) took (\d+) ms"
+TASK_EXCEPTION = r"Exception in task (\d+)\.(\d+) in stage (\d+)\.(\d+) \(TID (\d+)\)"
+SLOW_WORKER = r"slow worker response after (\d+) s"
+
+
+def stage_completion_times(lines: DataFrame) -> DataFrame:
+    """Every stage a driver reported finished: kind, operation, call site, seconds, time."""
+    ev = event_lines(lines, "DAGScheduler: ", STAGE_FINISHED)
+    return ev.select(
+        "file_path",
+        "line_no",
+        logs.application_id().alias("application_id"),
+        _group(STAGE_FINISHED, 2).alias("stage"),
+        _group(STAGE_FINISHED, 1, None).alias("stage_kind"),
+        _group(STAGE_FINISHED, 3, None).alias("operation"),
+        _group(STAGE_FINISHED, 4, None).alias("call_site"),
+        _group(STAGE_FINISHED, 5, "double").alias("seconds"),
+        logs.log_time("value").alias("finished_at"),
+    )
+
+
+def shuffle_fetch_volume(lines: DataFrame) -> DataFrame:
+    """Per application: shuffle fetch requests, blocks asked for and non-empty blocks."""
+    ev = event_lines(lines, "non-empty blocks out of", SHUFFLE_FETCH).select(
+        logs.application_id().alias("application_id"),
+        _group(SHUFFLE_FETCH, 1).alias("nonempty"),
+        _group(SHUFFLE_FETCH, 2).alias("blocks"),
+    )
+    return ev.groupBy("application_id").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.sum("blocks").alias("total_blocks"),
+        F.sum("nonempty").alias("nonempty_blocks"),
+        F.try_divide(F.sum("nonempty").cast("double"), F.sum("blocks").cast("double")).alias("nonempty_share"),
+    )
+
+
+def broadcast_read_times(lines: DataFrame) -> DataFrame:
+    """Per application: broadcast variable reads by executors and their time."""
+    ev = event_lines(lines, "Reading broadcast variable", BROADCAST_READ).select(
+        logs.application_id().alias("application_id"),
+        _group(BROADCAST_READ, 1).alias("variable"),
+        _group(BROADCAST_READ, 2).alias("ms"),
+    )
+    return ev.groupBy("application_id").agg(
+        F.count(F.lit(1)).alias("reads"),
+        F.count_distinct("variable").alias("variables"),
+        F.sum("ms").alias("total_ms"),
+        F.max("ms").alias("max_ms"),
+        F.avg("ms").alias("mean_ms"),
+    )
+
+
+def task_exceptions_by_stage(lines: DataFrame) -> DataFrame:
+    """Per application and stage: executor task exceptions and distinct failing task ids."""
+    ev = event_lines(lines, "Exception in task", TASK_EXCEPTION).select(
+        logs.application_id().alias("application_id"),
+        _group(TASK_EXCEPTION, 3).alias("stage"),
+        _group(TASK_EXCEPTION, 5).alias("tid"),
+    )
+    return ev.groupBy("application_id", "stage").agg(
+        F.count(F.lit(1)).alias("exceptions"),
+        F.count_distinct("tid").alias("tasks"),
+    )
+
+
+def slow_python_workers(lines: DataFrame) -> DataFrame:
+    """Per application: warnings of slow python worker responses and the longest wait."""
+    ev = event_lines(lines, "slow worker response", SLOW_WORKER).select(
+        logs.application_id().alias("application_id"),
+        _group(SLOW_WORKER, 1).alias("sec"),
+    )
+    return ev.groupBy("application_id").agg(
+        F.count(F.lit(1)).alias("warnings"),
+        F.max("sec").alias("max_wait_sec"),
+        F.sum("sec").alias("total_wait_sec"),
+    )
+
+
+_SF = _duck(STAGE_FINISHED)
+STAGE_COMPLETION_TIMES_SQL = f"""
+SELECT file_path, line_no, {q.APPLICATION_ID} AS application_id,
+       CAST(regexp_extract(value, '{_SF}', 2) AS BIGINT) AS stage, regexp_extract(value, '{_SF}', 1) AS stage_kind,
+       regexp_extract(value, '{_SF}', 3) AS operation, regexp_extract(value, '{_SF}', 4) AS call_site,
+       CAST(regexp_extract(value, '{_SF}', 5) AS DOUBLE) AS seconds, {q.LOG_TIME} AS finished_at
+FROM {_dedup('DAGScheduler: ', _SF)}
+"""
+
+_SH = _duck(SHUFFLE_FETCH)
+SHUFFLE_FETCH_VOLUME_SQL = f"""
+SELECT {q.APPLICATION_ID} AS application_id, count(*) AS fetches,
+       CAST(sum(CAST(regexp_extract(value, '{_SH}', 2) AS BIGINT)) AS BIGINT) AS total_blocks,
+       CAST(sum(CAST(regexp_extract(value, '{_SH}', 1) AS BIGINT)) AS BIGINT) AS nonempty_blocks,
+       sum(CAST(regexp_extract(value, '{_SH}', 1) AS BIGINT)) / nullif(sum(CAST(regexp_extract(value, '{_SH}', 2) AS BIGINT)), 0) AS nonempty_share
+FROM {_dedup('non-empty blocks out of', _SH)} GROUP BY 1
+"""
+
+_BR = _duck(BROADCAST_READ)
+BROADCAST_READ_TIMES_SQL = f"""
+SELECT {q.APPLICATION_ID} AS application_id, count(*) AS reads,
+       count(DISTINCT regexp_extract(value, '{_BR}', 1)) AS variables,
+       CAST(sum(CAST(regexp_extract(value, '{_BR}', 2) AS BIGINT)) AS BIGINT) AS total_ms,
+       max(CAST(regexp_extract(value, '{_BR}', 2) AS BIGINT)) AS max_ms,
+       avg(CAST(regexp_extract(value, '{_BR}', 2) AS BIGINT)) AS mean_ms
+FROM {_dedup('Reading broadcast variable', _BR)} GROUP BY 1
+"""
+
+_TE = _duck(TASK_EXCEPTION)
+TASK_EXCEPTIONS_BY_STAGE_SQL = f"""
+SELECT {q.APPLICATION_ID} AS application_id, CAST(regexp_extract(value, '{_TE}', 3) AS BIGINT) AS stage,
+       count(*) AS exceptions, count(DISTINCT regexp_extract(value, '{_TE}', 5)) AS tasks
+FROM {_dedup('Exception in task', _TE)} GROUP BY 1, 2
+"""
+
+_SW = _duck(SLOW_WORKER)
+SLOW_PYTHON_WORKERS_SQL = f"""
+SELECT {q.APPLICATION_ID} AS application_id, count(*) AS warnings,
+       max(CAST(regexp_extract(value, '{_SW}', 1) AS BIGINT)) AS max_wait_sec,
+       CAST(sum(CAST(regexp_extract(value, '{_SW}', 1) AS BIGINT)) AS BIGINT) AS total_wait_sec
+FROM {_dedup('slow worker response', _SW)} GROUP BY 1
+"""

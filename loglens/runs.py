@@ -381,3 +381,23 @@ def application_profile_clusters(spark: SparkSession, data_dir: str) -> DataFram
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_log_lines(tables.log_lines(spark, data_dir))
+
+
+def stage_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.stage_completion_times(tables.log_lines(spark, data_dir))
+
+
+def shuffle_fetch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.shuffle_fetch_volume(tables.log_lines(spark, data_dir))
+
+
+def broadcast_read_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.broadcast_read_times(tables.log_lines(spark, data_dir))
+
+
+def task_exceptions_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.task_exceptions_by_stage(tables.log_lines(spark, data_dir))
+
+
+def slow_python_workers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.slow_python_workers(tables.log_lines(spark, data_dir))

@@ -22,6 +22,11 @@ CASES = [
     (runs.application_outcomes, events.APPLICATION_OUTCOMES_SQL),
     (runs.lost_tasks_by_host, events.LOST_TASKS_BY_HOST_SQL),
     (runs.failed_container_exits, events.FAILED_CONTAINER_EXITS_SQL),
+    (runs.stage_completion_times, events.STAGE_COMPLETION_TIMES_SQL),
+    (runs.shuffle_fetch_volume, events.SHUFFLE_FETCH_VOLUME_SQL),
+    (runs.broadcast_read_times, events.BROADCAST_READ_TIMES_SQL),
+    (runs.task_exceptions_by_stage, events.TASK_EXCEPTIONS_BY_STAGE_SQL),
+    (runs.slow_python_workers, events.SLOW_PYTHON_WORKERS_SQL),
 ]
 
 
