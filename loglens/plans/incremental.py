@@ -87,25 +87,42 @@ class LineStore:
         return self.spark.read.parquet(self.log_path)
 
     def ingest(self, lines: DataFrame) -> str | None:
-        """Ingest the files of ``lines`` not ingested before; returns the batch id."""
+        """Ingest the files of ``lines`` not ingested before; returns the batch id.
+
+        The input is read once: the new lines are parsed and written under a
+        fresh batch id, and the quarantine rows and the batch's file list are
+        then taken from that written batch (partition-pruned), not from the
+        input again.  The ingest log is written last, which commits the batch.
+        """
         done = self.ingested_files().select("file_path")
         pending = lines.join(done, "file_path", "left_anti")
-        files = pending.select("file_path").distinct().checkpoint()
-        if files.isEmpty():
-            return None
         batch = uuid.uuid4().hex
-        todo = pending.join(files, "file_path", "left_semi")
+        # Range partitioning on (cluster, application, file) gives each task a
+        # contiguous slice: few partition folders per task, so few files, while
+        # a hot application still spreads over several tasks.
         (
-            parse_lines(todo)
+            parse_lines(pending)
+            .repartitionByRange("cluster_id", "application_id", "file_path")
             .withColumn("batch_id", F.lit(batch))
             .write.mode("append")
             .partitionBy("cluster_id", "application_id", "batch_id")
             .parquet(self.lines_path)
         )
-        impossible_times(todo).withColumn("batch_id", F.lit(batch)).write.mode("append").parquet(
+        if not path_exists(self.spark, self.lines_path):
+            return None
+        written = (
+            self.spark.read.schema(f"{_LINE_SCHEMA}, batch_id string")
+            .parquet(self.lines_path)
+            .where(F.col("batch_id") == batch)
+        )
+        if written.isEmpty():
+            return None
+        impossible_times(written).withColumn("batch_id", F.lit(batch)).write.mode("append").parquet(
             self.quarantine_path
         )
-        files.withColumn("batch_id", F.lit(batch)).write.mode("append").parquet(self.log_path)
+        written.select("file_path").distinct().withColumn("batch_id", F.lit(batch)).write.mode(
+            "append"
+        ).parquet(self.log_path)
         return batch
 
     def _committed(self, path: str, schema: str) -> DataFrame | None:
