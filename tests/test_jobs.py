@@ -71,6 +71,7 @@ def test_daily_trip_summary_job(spark, sf_dir):
         e = exact[(r.dt_year, r.dt_month, r.dt_day)]
         assert r.num_trips == e[3] and r.max_mta_tax == e[5] and r.min_tip_amount == e[7]
         assert r.mean_passenger_count == e[8]
+        assert r.q95_fare_amount == e[6]  # the sketch is exact at these sizes (rank error < 1)
     summary = _text(f"{out}/summary.txt")
     assert summary[0].startswith("Total rows read: ")
     assert summary[2] == f"Days with data: {len(exact)}"
