@@ -149,3 +149,18 @@ SELECT count(*) AS days, min(d) AS first_date, max(d) AS last_date, CAST(coalesc
        sum(n) / nullif(count(*), 0) AS mean_trips_per_day
 FROM (SELECT CAST(tpep_pickup_datetime AS DATE) AS d, count(*) AS n FROM taxi_trips WHERE {_IN_2021} GROUP BY 1)
 """
+
+
+def top_k_days(daily: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` latest days of a daily table (a per-task top-k, not a full sort)."""
+    return daily.orderBy(*[F.col(c).desc() for c in DAY_KEYS]).limit(k)
+
+
+def first_rows(df: DataFrame, n: int = 5, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a table in a stated order (all columns when none given).
+
+    A preview with a defined order is repeatable, unlike ``show()`` on an
+    unordered table; it plans as a top-k over the whole table.
+    """
+    keys = order or df.columns
+    return df.orderBy(*keys).limit(n)

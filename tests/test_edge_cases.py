@@ -149,3 +149,12 @@ def test_period_totals_real_dates_and_empty(spark):
         dt.date(2021, 1, 31), dt.date(2021, 6, 30), 4, 2.0)
     e = daily.period_totals(daily_rows.where(F.lit(False))).first()
     assert (e.days, e.total_trips, e.first_date, e.mean_trips_per_day) == (0, 0, None, None)
+
+
+def test_top_k_days_and_preview(spark):
+    rows = [(2021, m, d, m * 100 + d) for m in (1, 2) for d in (1, 2, 3)]
+    daily_rows = spark.createDataFrame(rows, "dt_year int, dt_month int, dt_day int, num_trips bigint")
+    top = [(r.dt_month, r.dt_day) for r in daily.top_k_days(daily_rows, 4).collect()]
+    assert top == [(2, 3), (2, 2), (2, 1), (1, 3)]
+    first = daily.first_rows(daily_rows, 2, order=["num_trips"]).collect()
+    assert [r.num_trips for r in first] == [101, 102]
