@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import logs
 from loglens.functions.time import hour_start, seconds_between
+from loglens.operators import chunks
 from loglens.operators import oracle_sql as q
 from loglens.operators.ranking import global_rank
 
@@ -105,25 +106,19 @@ def error_spike_hours(lines: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
-def _distinct_positions(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_path, line_no)``, hash-partitioned by file.
+def out_of_order_lines(lines: DataFrame, chunk_lines: int = chunks.CHUNK_LINES) -> DataFrame:
+    """Timed lines earlier than some earlier-numbered timed line of their file.
 
-    Partitioning by file first lets both the de-duplication and any per-file
-    window reuse the same shuffle.
+    The running maximum is computed per chunk of lines with a carry-in from
+    the file's earlier chunks, so a very large file is spread over tasks.
     """
-    return lines.repartition("file_path").dropDuplicates(["file_path", "line_no"])
-
-
-def out_of_order_lines(lines: DataFrame) -> DataFrame:
-    """Timed lines earlier than some earlier-numbered timed line of their file."""
     timed = (
         lines.select("file_path", "line_no", logs.log_time("value").alias("log_time"))
         .where(F.col("log_time").isNotNull())
     )
-    timed = _distinct_positions(timed)
-    w = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    positioned = chunks.distinct_positions_by_chunk(timed, chunk_lines)
     return (
-        timed.withColumn("prior_max_time", F.max("log_time").over(w))
+        chunks.running_max_by_file(positioned, "log_time", "prior_max_time", include_current=False)
         .where(F.col("log_time") < F.col("prior_max_time"))
         .select(
             "file_path",

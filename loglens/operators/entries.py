@@ -1,38 +1,40 @@
 """Multi-line log entries: a timestamped head line plus the untimed lines after it.
 
 Stack traces and wrapped messages continue the nearest earlier head of the
-same file.  The assembly shuffles lines once, by file: the repeated-delivery
-de-duplication, the running "latest head so far" window and the per-entry
-grouping all reuse that one hash partitioning by ``file_path``.
+same file.  Lines are shuffled once by (file, chunk of lines) for the
+repeated-delivery de-duplication and the running "latest head so far"
+window, with a carry-in from earlier chunks, and then grouped per entry, so
+neither a large file nor a large application sits in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import logs, patterns
+from loglens.operators import chunks
 from loglens.operators import oracle_sql as q
 
 
-def assemble_entries(lines: DataFrame, keep_lines: bool = False) -> DataFrame:
+def assemble_entries(
+    lines: DataFrame, keep_lines: bool = False, chunk_lines: int = chunks.CHUNK_LINES
+) -> DataFrame:
     """``file_path, head_line_no, n_lines, log_time, log_level, entry_text``.
 
     Lines before a file's first head form one entry headed by the first of
     them; such an entry has no time.  With ``keep_lines`` the entry's lines
     are also returned as an array (``entry_lines``) in line order.
     """
-    distinct = (
-        lines.select("file_path", "line_no", "value")
-        .repartition("file_path")
-        .dropDuplicates(["file_path", "line_no"])
-        .withColumn("is_head", F.col("value").rlike(patterns.TIMESTAMP_HEAD))
+    distinct = chunks.distinct_positions_by_chunk(
+        lines.select("file_path", "line_no", "value"), chunk_lines
+    ).withColumn(
+        "is_head", F.col("value").rlike(patterns.TIMESTAMP_HEAD)
     )
-    running = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     # Lines before a file's first head get no head (NULL) and so form one group
     # per file, whose first line is its head; no whole-file window is needed.
-    tagged = distinct.withColumn(
-        "_head", F.max(F.when(F.col("is_head"), F.col("line_no"))).over(running)
+    tagged = chunks.running_max_by_file(
+        distinct.withColumn("_head_line", F.when(F.col("is_head"), F.col("line_no"))), "_head_line", "_head"
     )
     grouped = tagged.groupBy("file_path", "_head").agg(
         F.coalesce(F.col("_head"), F.min("line_no")).alias("head_line_no"),
