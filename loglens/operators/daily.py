@@ -166,3 +166,22 @@ SELECT count(*) AS days, min(d) AS first_date, max(d) AS last_date, CAST(coalesc
 FROM (SELECT CAST(tpep_pickup_datetime AS DATE) AS d, count(*) AS n FROM taxi_trips WHERE {_IN_2021} GROUP BY 1)
 """
 
+
+FILTER_YEAR_SQL = f"SELECT * FROM taxi_trips WHERE {_IN_2021}"
+
+DATE_PARTS_SQL = f"""
+SELECT tpep_pickup_datetime, CAST(year(tpep_pickup_datetime) AS INTEGER) AS dt_year,
+       CAST(month(tpep_pickup_datetime) AS INTEGER) AS dt_month, CAST(day(tpep_pickup_datetime) AS INTEGER) AS dt_day
+FROM taxi_trips WHERE {_IN_2021}
+"""
+
+DAILY_BASIC_METRICS_SQL = f"""
+SELECT dt_year, dt_month, dt_day, num_trips, mean_trip_distance, max_mta_tax, min_tip_amount
+FROM ({DAILY_TRIP_METRICS_EXACT_SQL})
+"""
+
+DAILY_CEIL_MEAN_SQL = f"SELECT dt_year, dt_month, dt_day, mean_passenger_count FROM ({DAILY_TRIP_METRICS_EXACT_SQL})"
+
+TOP_K_DAYS_SQL = f"SELECT * FROM ({DAILY_TRIP_METRICS_EXACT_SQL}) ORDER BY 1 DESC, 2 DESC, 3 DESC LIMIT 20"
+
+SCAN_PARQUET_FILES_SQL = "SELECT * FROM taxi_trips"

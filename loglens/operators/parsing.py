@@ -49,3 +49,41 @@ SELECT file_path, line_no,
        regexp_extract(value, '(INFO|WARN|ERROR|DEBUG)\\s+([^:]+):', 2) AS component, value AS message
 FROM container_log_lines
 """
+
+_TS_TEXT = (
+    "CASE WHEN regexp_matches(value, '^[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN substr(value, 1, 17) ELSE '' END"
+)
+
+EXTRACT_LEVEL_SQL = f"SELECT file_path, line_no, {q.LEVEL} AS log_level FROM container_log_lines"
+
+EXTRACT_TIMESTAMP_SQL = f"SELECT file_path, line_no, {_TS_TEXT} AS ts_text FROM container_log_lines"
+
+PARSE_TIMESTAMP_SQL = f"""
+SELECT file_path, line_no, {_TS_TEXT} AS ts_text, {q.LOG_TIME} AS log_time FROM container_log_lines
+"""
+
+EXTRACT_COMPONENT_SQL = """
+SELECT file_path, line_no, regexp_extract(value, '(INFO|WARN|ERROR|DEBUG)\\s+([^:]+):', 2) AS component
+FROM container_log_lines
+"""
+
+EXTRACT_APPLICATION_IDS_SQL = f"""
+SELECT file_path, {q.APPLICATION_ID} AS application_id, {q.CLUSTER_ID} AS cluster_id, {q.APP_NUMBER} AS app_number
+FROM (SELECT DISTINCT file_path FROM container_log_lines)
+"""
+
+EXTRACT_CONTAINER_ID_SQL = """
+SELECT file_path, regexp_extract(file_path, 'container_([0-9]+)_([0-9]+)_([0-9]+)_([0-9]+)', 0) AS container_id
+FROM (SELECT DISTINCT file_path FROM container_log_lines)
+"""
+
+PROJECT_COLUMNS_SQL = f"SELECT value AS log_entry, {q.LEVEL} AS log_level FROM container_log_lines"
+
+FILTER_HAS_LEVEL_SQL = f"SELECT * FROM ({PARSE_LOG_LINES_SQL}) WHERE log_level <> ''"
+
+FILTER_HAS_TIMESTAMP_SQL = f"SELECT * FROM ({PARSE_LOG_LINES_SQL}) WHERE ts_text <> ''"
+
+SEARCH_LOGS_SQL = """
+SELECT file_path, line_no, value FROM container_log_lines WHERE regexp_matches(value, 'ERROR|Exception')
+"""

@@ -328,3 +328,5 @@ SELECT cluster_id, day, count(*) AS active_apps,
                               least(end_time, (day + 1)::TIMESTAMP)), 0) / 3600000000.0) AS app_hours
 FROM d GROUP BY cluster_id, day
 """
+
+POSITIVE_DURATIONS_SQL = f"SELECT * FROM ({APPLICATION_DURATION_SQL}) WHERE duration_sec > 0"

@@ -10,6 +10,9 @@ shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loglens.functions import logs
 
 from loglens.operators import (
     activity,
@@ -27,7 +30,9 @@ from loglens.operators import (
 )
 from loglens.plans import incremental, jobs, trip_quality
 from loglens.session import ensure_checkpoint_dir, fresh_dir
+from loglens.sinks.files import write_lines, write_single_csv
 from loglens.sinks.versioned import VersionedTable
+from loglens.sources.results import read_result_csv
 from loglens.sources import tables
 
 
@@ -401,3 +406,126 @@ def task_exceptions_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slow_python_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.slow_python_workers(tables.log_lines(spark, data_dir))
+
+
+# ------------------------------------------------------------ building blocks
+# Each building block of the analyses above, over the whole tables.
+
+def extract_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.log_lines(spark, data_dir)
+    return lines.select("file_path", "line_no", logs.log_level("value").alias("log_level"))
+
+
+def extract_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.log_lines(spark, data_dir)
+    return lines.select("file_path", "line_no", logs.timestamp_text("value").alias("ts_text"))
+
+
+def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.parse_log_lines(tables.log_lines(spark, data_dir)).select(
+        "file_path", "line_no", "ts_text", "log_time"
+    )
+
+
+def extract_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.log_lines(spark, data_dir)
+    return lines.select("file_path", "line_no", logs.component("value").alias("component"))
+
+
+def extract_application_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifiers per distinct log path (parsed once per file)."""
+    files = tables.log_lines(spark, data_dir).select("file_path").distinct()
+    return files.select("file_path", *[c.alias(n) for n, c in logs.application_columns("file_path").items()])
+
+
+def extract_container_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = tables.log_lines(spark, data_dir).select("file_path").distinct()
+    return files.select("file_path", logs.container_id("file_path").alias("container_id"))
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.log_lines(spark, data_dir)
+    return lines.select(F.col("value").alias("log_entry"), logs.log_level("value").alias("log_level"))
+
+
+def filter_has_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.filter_has_level(parse_log_lines(spark, data_dir))
+
+
+def filter_has_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.filter_has_timestamp(parse_log_lines(spark, data_dir))
+
+
+def search_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines matching a regular expression (here: ERROR or Exception), with their position."""
+    return levels.search_lines(tables.log_lines(spark, data_dir), r"ERROR|Exception", regex=True).select(
+        "file_path", "line_no", "value"
+    )
+
+
+def level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.level_counts(tables.log_lines(spark, data_dir))
+
+
+def filter_positive_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return application_duration(spark, data_dir).where(F.col("duration_sec") > 0)
+
+
+def scan_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.trips(spark, data_dir)
+
+
+def filter_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.trips_in_year(tables.trips(spark, data_dir), 2021)
+
+
+def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips_df = daily.trips_in_year(tables.trips(spark, data_dir), 2021)
+    return daily.with_date_parts(trips_df).select("tpep_pickup_datetime", *daily.DAY_KEYS)
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.row_counts(tables.trips(spark, data_dir), year=2021)
+
+
+def daily_basic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.daily_trip_metrics(tables.trips(spark, data_dir)).select(
+        *daily.DAY_KEYS, "num_trips", "mean_trip_distance", "max_mta_tax", "min_tip_amount"
+    )
+
+
+def daily_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.daily_trip_metrics(tables.trips(spark, data_dir)).select(*daily.DAY_KEYS, "q95_fare_amount")
+
+
+def daily_ceil_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.daily_trip_metrics(tables.trips(spark, data_dir)).select(*daily.DAY_KEYS, "mean_passenger_count")
+
+
+def sort_descending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.latest_first(daily_trip_metrics_exact(spark, data_dir))
+
+
+def top_k_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.top_k_days(daily_trip_metrics_exact(spark, data_dir), 20)
+
+
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips_df = tables.trips(spark, data_dir)
+    return daily.first_rows(trips_df, 5, order=trips_df.columns)
+
+
+def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily table as one CSV file and read it back with its schema."""
+    path = write_single_csv(daily_trip_metrics_exact(spark, data_dir), f"{fresh_dir(spark, 'sink_csv')}/daily.csv")
+    schema = (
+        "dt_year int, dt_month int, dt_day int, num_trips bigint, mean_trip_distance double, max_mta_tax double, "
+        "q95_fare_amount double, min_tip_amount double, mean_passenger_count bigint"
+    )
+    return read_result_csv(spark, path, schema)
+
+
+def sink_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the level report as a text file and read its lines back."""
+    path = write_lines(level_report(spark, data_dir), f"{fresh_dir(spark, 'sink_text')}/summary.txt")
+    return spark.read.text(path).withColumnRenamed("value", "line")
