@@ -8,7 +8,6 @@ import tempfile
 
 import pytest
 
-from loglens import runs
 from loglens.operators import daily, levels, usage
 from loglens.plans import jobs
 from loglens.sources import tables
