@@ -29,12 +29,28 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+def run_available(
+    writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None
+) -> None:
     """Process everything available now, in as many micro-batches as needed, then stop.
 
     Call again later (same checkpoint) to pick up files that landed since.
+    ``state_partitions`` sets how many partitions a stateful query keeps its
+    state in; Spark fixes that number in the checkpoint when the query first
+    starts (it is the shuffle partition count at that moment), so it is set
+    only while the query starts and restored afterwards.  ``None`` keeps the
+    session's setting.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if (spark is not None and state_partitions) else None
+    if previous is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -44,7 +44,8 @@ def level_counts_stream(lines: DataFrame) -> DataFrame:
 
 
 def streaming_level_counts(
-    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Run the level counts over everything landed; returns the published counts."""
     table = VersionedTable(spark, f"{work_dir}/level_counts", LEVEL_COUNTS_SCHEMA)
@@ -52,7 +53,7 @@ def streaming_level_counts(
     writer = stream.writeStream.outputMode("complete").foreachBatch(
         publish_each_batch(lambda df, v: table.write(df, version=v))
     )
-    run_available(writer, f"{work_dir}/level_counts_checkpoint")
+    run_available(writer, f"{work_dir}/level_counts_checkpoint", state_partitions)
     return table.latest()
 
 
@@ -72,7 +73,8 @@ def error_windows_stream(lines: DataFrame, minutes: int = 10) -> DataFrame:
 
 
 def streaming_error_windows(
-    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Windows changed by each micro-batch replace their published counts.
 
@@ -83,12 +85,13 @@ def streaming_error_windows(
     writer = stream.writeStream.outputMode("update").foreachBatch(
         publish_each_batch(lambda df, v: upsert_replace(table, df, ["cluster_id", "window_start"], v))
     )
-    run_available(writer, f"{work_dir}/error_windows_checkpoint")
+    run_available(writer, f"{work_dir}/error_windows_checkpoint", state_partitions)
     return table.latest()
 
 
 def streaming_application_timeline(
-    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Each micro-batch's timeline is merged into the table (earliest start, latest end).
 
@@ -105,7 +108,7 @@ def streaming_application_timeline(
 
     stream = read_landing(spark, source, LINE_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(publish_each_batch(publish))
-    run_available(writer, f"{work_dir}/timeline_checkpoint")
+    run_available(writer, f"{work_dir}/timeline_checkpoint", state_partitions)
     return table.latest()
 
 

@@ -28,7 +28,8 @@ def daily_counts_stream(trips: DataFrame, year: int = 2021) -> DataFrame:
 
 
 def streaming_daily_trip_counts(
-    spark: SparkSession, source: str, schema: str, work_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, schema: str, work_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Days changed by each micro-batch are replaced in the day table; late rows count."""
     table = VersionedTable(spark, f"{work_dir}/daily", DAILY_SCHEMA)
@@ -36,7 +37,7 @@ def streaming_daily_trip_counts(
     writer = stream.writeStream.outputMode("update").foreachBatch(
         publish_each_batch(lambda df, v: upsert_replace(table, df, ["pickup_date"], v))
     )
-    run_available(writer, f"{work_dir}/daily_checkpoint")
+    run_available(writer, f"{work_dir}/daily_checkpoint", state_partitions)
     return table.latest()
 
 
@@ -59,7 +60,8 @@ def watermarked_daily_stream(trips: DataFrame, delay: str = "1 day") -> DataFram
 
 
 def streaming_trip_watermark_daily(
-    spark: SparkSession, source: str, schema: str, work_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, schema: str, work_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Finalized days, appended once each; days still open at the end are not emitted."""
     log = BatchLog(spark, f"{work_dir}/watermark_daily", WATERMARK_SCHEMA)
@@ -67,7 +69,7 @@ def streaming_trip_watermark_daily(
     writer = stream.writeStream.outputMode("append").foreachBatch(
         publish_each_batch(lambda df, v: log.append(df, v))
     )
-    run_available(writer, f"{work_dir}/watermark_checkpoint")
+    run_available(writer, f"{work_dir}/watermark_checkpoint", state_partitions)
     return log.read()
 
 

@@ -84,3 +84,13 @@ def test_watermark_emits_each_day_once(spark, sf_dir):
     exact = {r.d: r.n for r in trips.where("tpep_pickup_datetime IS NOT NULL").groupBy(
         F.to_date("tpep_pickup_datetime").alias("d")).agg(F.count("*").alias("n")).collect()}
     assert all(r.trips <= exact[r.pickup_date] for r in rows)
+
+
+def test_state_partitions_leave_session_setting(spark, odd_dir):
+    land = tempfile.mkdtemp(prefix="loglens-land-") + "/in"
+    work = tempfile.mkdtemp(prefix="loglens-work-")
+    tables.log_lines(spark, odd_dir).coalesce(1).write.parquet(land)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    result = log_streams.streaming_level_counts(spark, land, work, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert_same_rows(result, levels.LEVEL_COUNTS_SQL, odd_dir)
