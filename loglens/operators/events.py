@@ -544,3 +544,78 @@ SELECT {q.APPLICATION_ID} AS application_id, count(*) AS warnings,
        CAST(sum(CAST(regexp_extract(value, '{_SW}', 1) AS BIGINT)) AS BIGINT) AS total_wait_sec
 FROM {_dedup('slow worker response', _SW)} GROUP BY 1
 """
+
+
+RECEIVED_CONTAINERS = r"Received (\d+) containers from YARN, launching executors on (\d+) of them"
+PENDING_ALLOCATIONS = r"Reporter thread heartbeat, (\d+) pending allocations"
+_ALLOCATION_MARKERS = [
+    "Will request",
+    "Received ",
+    "Launching container",
+    "pending allocations",
+    "Container marked as failed",
+]
+
+
+def executor_allocation_progress(lines: DataFrame) -> DataFrame:
+    """Per application: how the resource manager served its executor requests.
+
+    One pass: lines carrying any allocation marker are kept, de-duplicated,
+    and every measure is a conditional aggregate of the same ``groupBy``.
+    """
+    any_marker = None
+    for m in _ALLOCATION_MARKERS:
+        c = F.col("value").contains(m)
+        any_marker = c if any_marker is None else (any_marker | c)
+    ev = lines.where(any_marker).dropDuplicates(["file_path", "line_no"])
+    v = F.col("value")
+    requested = F.when(v.rlike(RESOURCE_REQUEST), _group(RESOURCE_REQUEST, 1))
+    received = F.when(v.rlike(RECEIVED_CONTAINERS), _group(RECEIVED_CONTAINERS, 1))
+    launched = F.when(v.rlike(RECEIVED_CONTAINERS), _group(RECEIVED_CONTAINERS, 2))
+    pending = F.when(v.rlike(PENDING_ALLOCATIONS), _group(PENDING_ALLOCATIONS, 1))
+    out = ev.select(
+        logs.application_id().alias("application_id"),
+        requested.alias("requested"),
+        received.alias("received"),
+        launched.alias("launched"),
+        pending.alias("pending"),
+        v.rlike(LAUNCH_HOST).alias("is_launch"),
+        v.rlike(FAILED_CONTAINER).alias("is_failed"),
+    ).groupBy("application_id").agg(
+        F.count("requested").alias("request_lines"),
+        F.max("requested").alias("max_requested"),
+        F.coalesce(F.sum("received"), F.lit(0)).cast("bigint").alias("received_containers"),
+        F.coalesce(F.sum("launched"), F.lit(0)).cast("bigint").alias("launched_executors"),
+        F.count_if("is_launch").cast("bigint").alias("container_launches"),
+        F.max("pending").alias("max_pending"),
+        F.count_if("is_failed").cast("bigint").alias("failed_containers"),
+    )
+    return out.withColumn(
+        "launch_share",
+        F.try_divide(F.col("launched_executors").cast("double"), F.col("received_containers").cast("double")),
+    )
+
+
+_RC = _duck(RECEIVED_CONTAINERS)
+_PA = _duck(PENDING_ALLOCATIONS)
+_RR = _duck(RESOURCE_REQUEST)
+EXECUTOR_ALLOCATION_PROGRESS_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (file_path, line_no) * FROM container_log_lines
+           WHERE contains(value, 'Will request') OR contains(value, 'Received ') OR contains(value, 'Launching container')
+              OR contains(value, 'pending allocations') OR contains(value, 'Container marked as failed')),
+f AS (SELECT {q.APPLICATION_ID} AS application_id,
+             CASE WHEN regexp_matches(value, '{_RR}') THEN CAST(regexp_extract(value, '{_RR}', 1) AS BIGINT) END AS requested,
+             CASE WHEN regexp_matches(value, '{_RC}') THEN CAST(regexp_extract(value, '{_RC}', 1) AS BIGINT) END AS received,
+             CASE WHEN regexp_matches(value, '{_RC}') THEN CAST(regexp_extract(value, '{_RC}', 2) AS BIGINT) END AS launched,
+             CASE WHEN regexp_matches(value, '{_PA}') THEN CAST(regexp_extract(value, '{_PA}', 1) AS BIGINT) END AS pending,
+             regexp_matches(value, '{_duck(LAUNCH_HOST)}') AS is_launch,
+             regexp_matches(value, '{_duck(FAILED_CONTAINER)}') AS is_failed
+      FROM e)
+SELECT application_id, count(requested) AS request_lines, max(requested) AS max_requested,
+       CAST(coalesce(sum(received), 0) AS BIGINT) AS received_containers,
+       CAST(coalesce(sum(launched), 0) AS BIGINT) AS launched_executors,
+       count(*) FILTER (WHERE is_launch) AS container_launches, max(pending) AS max_pending,
+       count(*) FILTER (WHERE is_failed) AS failed_containers,
+       CAST(coalesce(sum(launched), 0) AS DOUBLE) / nullif(coalesce(sum(received), 0), 0) AS launch_share
+FROM f GROUP BY 1
+"""

@@ -529,3 +529,7 @@ def sink_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the level report as a text file and read its lines back."""
     path = write_lines(level_report(spark, data_dir), f"{fresh_dir(spark, 'sink_text')}/summary.txt")
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def executor_allocation_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.executor_allocation_progress(tables.log_lines(spark, data_dir))

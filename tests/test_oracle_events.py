@@ -26,6 +26,7 @@ CASES = [
     (runs.broadcast_read_times, events.BROADCAST_READ_TIMES_SQL),
     (runs.task_exceptions_by_stage, events.TASK_EXCEPTIONS_BY_STAGE_SQL),
     (runs.slow_python_workers, events.SLOW_PYTHON_WORKERS_SQL),
+    (runs.executor_allocation_progress, events.EXECUTOR_ALLOCATION_PROGRESS_SQL),
 ]
 
 
