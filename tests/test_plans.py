@@ -19,7 +19,14 @@ LAZY = [
     "daily_trip_metrics_exact", "trip_row_counts", "period_totals", "approx_daily_fare_quantiles",
     "hourly_demand_profile", "payment_mix_tip_rate", "monthly_revenue_rollup", "late_trip_arrivals",
     "trip_speed_outliers", "duration_histogram", "duration_kde", "level_report", "usage_report",
-    "daily_top5_report",
+    "daily_top5_report", "stage_completion_times", "shuffle_fetch_volume", "broadcast_read_times",
+    "task_exceptions_by_stage", "slow_python_workers", "executor_allocation_progress", "extract_level",
+    "extract_timestamp", "parse_timestamp", "extract_component", "extract_application_ids", "extract_container_id",
+    "project_columns", "filter_has_level", "filter_has_timestamp", "search_logs", "level_counts",
+    "filter_positive_duration", "filter_year", "date_parts", "row_counts", "daily_basic_metrics",
+    "daily_percentile", "daily_ceil_mean", "sort_descending", "top_k_days", "table_preview",
+    "zone_daily_pickups", "top_pickup_zones_per_month", "borough_flow_matrix", "error_rate_by_application",
+    "application_concurrency",
 ]
 
 
