@@ -121,3 +121,16 @@ def _file_counts(spark, root):
     from loglens.sources import trip_files
 
     return trip_ops.file_row_counts(trip_files.per_file_rows(spark, root))
+
+
+def test_command_line_runs_jobs(spark, small_dir):
+    from loglens.__main__ import main
+
+    out = _out("cli")
+    assert main(["cluster-usage", "--lines-table", os.path.join(small_dir, "container_log_lines.parquet"),
+                 "--out", f"{out}/usage"]) == 0
+    assert main(["duration-profile", "--timeline", f"{out}/usage/timeline.csv", "--out", f"{out}/profile"]) == 0
+    assert main(["daily-trips", "--trips", os.path.join(small_dir, "taxi_trips.parquet"), "--out", f"{out}/daily"]) == 0
+    assert main(["ingest", "--lines-table", os.path.join(small_dir, "container_log_lines.parquet"),
+                 "--store", f"{out}/store"]) == 0
+    assert _text(f"{out}/daily/summary.txt")[0].startswith("Total rows read: ")
