@@ -88,22 +88,33 @@ def level_percentages(lines: DataFrame) -> DataFrame:
     return percentages_from_counts(level_counts(lines))
 
 
-def level_token_counts(lines: DataFrame) -> DataFrame:
-    """``level_token, occurrences, lines``: every level word occurrence counts."""
-    tokens = F.regexp_extract_all(F.col("value"), F.lit(patterns.LEVEL), 1)
-    per_line = (
-        lines.select(tokens.alias("tokens"))
-        .where(F.size("tokens") > 0)
-        .select("tokens", F.explode(F.array_distinct("tokens")).alias("level_token"))
-        .select(
-            "level_token",
-            F.size(F.filter("tokens", lambda t: t == F.col("level_token"))).alias("occ"),
-        )
+def level_token_counts(lines: DataFrame, words: tuple[str, ...] = patterns.LEVEL_WORDS) -> DataFrame:
+    """``level_token, occurrences, lines``: every level word occurrence counts.
+
+    No level word contains another, and none can begin inside another's
+    occurrence, so the left-to-right non-overlapping matches of the four
+    words are each word's own occurrences: the drop in length when the word
+    is removed.  That is plain string work and one global aggregate (no
+    regex arrays, no explode, no shuffle beyond one row per task).
+    """
+    v = F.col("value")
+
+    def occurrences(word: str):
+        removed = F.replace(v, F.lit(word), F.lit(""))
+        return ((F.length(v) - F.length(removed)) / F.lit(len(word))).cast("bigint")
+
+    per_line = lines.select(*[occurrences(w).alias(f"n{i}") for i, w in enumerate(words)])
+    totals = per_line.agg(
+        *[F.coalesce(F.sum(f"n{i}"), F.lit(0)).cast("bigint").alias(f"o{i}") for i in range(len(words))],
+        *[F.count_if(F.col(f"n{i}") > 0).cast("bigint").alias(f"l{i}") for i in range(len(words))],
     )
-    return per_line.groupBy("level_token").agg(
-        F.sum("occ").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).alias("lines"),
+    rows = F.array(
+        *[
+            F.struct(F.lit(w).alias("level_token"), F.col(f"o{i}").alias("occurrences"), F.col(f"l{i}").alias("lines"))
+            for i, w in enumerate(words)
+        ]
     )
+    return totals.select(F.explode(rows).alias("t")).select("t.*").where(F.col("lines") > 0)
 
 
 def component_counts(lines: DataFrame, k: int = 20) -> DataFrame:

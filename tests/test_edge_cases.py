@@ -158,3 +158,10 @@ def test_top_k_days_and_preview(spark):
     assert top == [(2, 3), (2, 2), (2, 1), (1, 3)]
     first = daily.first_rows(daily_rows, 2, order=["num_trips"]).collect()
     assert [r.num_trips for r in first] == [101, 102]
+
+
+def test_level_tokens_adjacent_and_embedded(spark):
+    rows = [("f", 1, "ERRORERROR WARNING"), ("f", 2, "INFOWARN DEBUGGER info"), ("f", 3, "none here")]
+    got = {r.level_token: (r.occurrences, r.lines) for r in
+           levels.level_token_counts(spark.createDataFrame(rows, LINE_SCHEMA)).collect()}
+    assert got == {"ERROR": (2, 1), "WARN": (2, 2), "INFO": (1, 1), "DEBUG": (1, 1)}
