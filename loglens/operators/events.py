@@ -619,3 +619,80 @@ SELECT application_id, count(requested) AS request_lines, max(requested) AS max_
        CAST(coalesce(sum(launched), 0) AS DOUBLE) / nullif(coalesce(sum(received), 0), 0) AS launch_share
 FROM f GROUP BY 1
 """
+
+
+_HOST_MARKERS = ["Launching container", "Starting task", "Finished task", "Lost task"]
+
+
+def cluster_host_load(lines: DataFrame) -> DataFrame:
+    """Per cluster and worker host: containers launched, tasks started, finished and lost, task time.
+
+    One pass: candidate lines are de-duplicated once and every measure is a
+    conditional aggregate; the host comes from whichever event the line is.
+    """
+    any_marker = None
+    for m in _HOST_MARKERS:
+        c = F.col("value").contains(m)
+        any_marker = c if any_marker is None else (any_marker | c)
+    ev = lines.where(any_marker).dropDuplicates(["file_path", "line_no"])
+    v = F.col("value")
+    # Each line is one kind of event, tested in this order.
+    kind = (
+        F.when(v.rlike(LAUNCH_HOST), "launch")
+        .when(v.rlike(STARTING_TASK_HOST), "start")
+        .when(v.rlike(FINISHED_TASK), "finish")
+        .when(v.rlike(LOST_TASK), "lost")
+    )
+    host = (
+        F.when(F.col("kind") == "launch", _group(LAUNCH_HOST, 2, None))
+        .when(F.col("kind") == "start", _group(STARTING_TASK_HOST, 6, None))
+        .when(F.col("kind") == "finish", _group(FINISHED_TASK, 7, None))
+        .when(F.col("kind") == "lost", _group(LOST_TASK, 6, None))
+    )
+    tagged = (
+        ev.withColumn("kind", kind)
+        .select(
+            logs.cluster_id().alias("cluster_id"),
+            F.lower(host).alias("host"),
+            "kind",
+            F.when(F.col("kind") == "finish", _group(FINISHED_TASK, 6)).alias("ms"),
+        )
+        .where(F.col("host").isNotNull())
+    )
+    return tagged.groupBy("cluster_id", "host").agg(
+        *[
+            F.count_if(F.col("kind") == k).cast("bigint").alias(name)
+            for k, name in [
+                ("launch", "containers_launched"),
+                ("start", "tasks_started"),
+                ("finish", "tasks_finished"),
+                ("lost", "tasks_lost"),
+            ]
+        ],
+        F.coalesce(F.sum("ms"), F.lit(0)).cast("bigint").alias("task_ms"),
+    )
+
+
+CLUSTER_HOST_LOAD_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (file_path, line_no) * FROM container_log_lines
+           WHERE contains(value, 'Launching container') OR contains(value, 'Starting task')
+              OR contains(value, 'Finished task') OR contains(value, 'Lost task')),
+f AS (SELECT {q.CLUSTER_ID} AS cluster_id,
+             regexp_matches(value, '{_duck(LAUNCH_HOST)}') AS launch,
+             regexp_matches(value, '{_duck(STARTING_TASK_HOST)}') AS start,
+             regexp_matches(value, '{_duck(FINISHED_TASK)}') AS finish,
+             regexp_matches(value, '{_duck(LOST_TASK)}') AS lost, value FROM e),
+g AS (SELECT cluster_id, launch, start, finish, lost,
+             lower(CASE WHEN launch THEN regexp_extract(value, '{_duck(LAUNCH_HOST)}', 2)
+                        WHEN start THEN regexp_extract(value, '{_duck(STARTING_TASK_HOST)}', 6)
+                        WHEN finish THEN regexp_extract(value, '{_duck(FINISHED_TASK)}', 7)
+                        WHEN lost THEN regexp_extract(value, '{_duck(LOST_TASK)}', 6) END) AS host,
+             CASE WHEN finish THEN CAST(regexp_extract(value, '{_duck(FINISHED_TASK)}', 6) AS BIGINT) END AS ms
+      FROM f)
+SELECT cluster_id, host, count(*) FILTER (WHERE launch) AS containers_launched,
+       count(*) FILTER (WHERE start AND NOT launch) AS tasks_started,
+       count(*) FILTER (WHERE finish AND NOT launch AND NOT start) AS tasks_finished,
+       count(*) FILTER (WHERE lost AND NOT launch AND NOT start AND NOT finish) AS tasks_lost,
+       CAST(coalesce(sum(ms), 0) AS BIGINT) AS task_ms
+FROM g WHERE host IS NOT NULL GROUP BY 1, 2
+"""

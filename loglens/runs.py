@@ -533,3 +533,7 @@ def sink_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executor_allocation_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.executor_allocation_progress(tables.log_lines(spark, data_dir))
+
+
+def cluster_host_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.cluster_host_load(tables.log_lines(spark, data_dir))

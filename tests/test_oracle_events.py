@@ -27,6 +27,7 @@ CASES = [
     (runs.task_exceptions_by_stage, events.TASK_EXCEPTIONS_BY_STAGE_SQL),
     (runs.slow_python_workers, events.SLOW_PYTHON_WORKERS_SQL),
     (runs.executor_allocation_progress, events.EXECUTOR_ALLOCATION_PROGRESS_SQL),
+    (runs.cluster_host_load, events.CLUSTER_HOST_LOAD_SQL),
 ]
 
 
