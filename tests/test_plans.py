@@ -26,7 +26,7 @@ LAZY = [
     "filter_positive_duration", "filter_year", "date_parts", "row_counts", "daily_basic_metrics",
     "daily_percentile", "daily_ceil_mean", "sort_descending", "top_k_days", "table_preview",
     "zone_daily_pickups", "top_pickup_zones_per_month", "borough_flow_matrix", "error_rate_by_application",
-    "application_concurrency",
+    "application_concurrency", "cluster_host_load",
 ]
 
 
