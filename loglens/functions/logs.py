@@ -113,7 +113,3 @@ def message_template(value: ColumnOrName = "value") -> Column:
     trimmed = F.btrim(strip_carriage_return(value), F.lit(" \t"))
     return F.regexp_replace(trimmed, "[0-9]+", "#")
 
-
-def lower_host(host: ColumnOrName) -> Column:
-    """Host names are compared in lower case."""
-    return F.lower(_col(host))

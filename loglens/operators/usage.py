@@ -22,13 +22,6 @@ from loglens.operators.ranking import running_total
 TIMELINE_COLUMNS = ["cluster_id", "application_id", "app_number", "start_time", "end_time"]
 
 
-def timed_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Lines that start with a valid timestamp: ``file_path, value, log_time``."""
-    return lines.select(
-        "file_path", "value", logs.log_time("value", strict=strict).alias("log_time")
-    ).where(F.col("log_time").isNotNull())
-
-
 def file_time_ranges(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``file_path, start_time, end_time`` of the timed lines of each file.
 

@@ -39,11 +39,3 @@ def scan_text_logs(
         df = df.select(F.col("value"), F.col("_metadata.file_path").alias("file_path"))
     return df
 
-
-def relative_path(path_col: str = "file_path", root: str | None = None):
-    """Path relative to ``root`` (a folder URI or path), for stable identifiers."""
-    c = F.col(path_col)
-    if not root:
-        return c
-    prefix = root.rstrip("/") + "/"
-    return F.when(c.startswith(prefix), c.substr(F.lit(len(prefix) + 1), F.length(c))).otherwise(c)

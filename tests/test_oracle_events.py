@@ -65,3 +65,13 @@ def test_task_quantiles_within_rank_error(spark, request, which):
         for q, v in ((0.5, r.p50_ms), (0.9, r.p90_ms), (0.99, r.p99_ms)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_failures_per_cluster_adds_up(spark, sf_dir):
+    outcomes = runs.application_outcomes(spark, sf_dir)
+    per_cluster = {r.cluster_id: r for r in events.failures_per_cluster(outcomes).collect()}
+    rows = outcomes.collect()
+    assert sum(r.applications for r in per_cluster.values()) == len(rows)
+    for cluster, r in per_cluster.items():
+        mine = [o for o in rows if o.cluster_id == cluster]
+        assert r.failed_applications == sum(1 for o in mine if o.failed)
