@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,12 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text).cast("string").cast("binary"), F.lit(b""))
 
 
+def sliced(column: pa.Array, rows: int = 500) -> Iterator:
+    """A column's values as Python objects, few of them at a time."""
+    for start in range(0, len(column), rows):
+        yield from column.slice(start, rows).to_pylist()
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -176,18 +176,20 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text_col: str = "text"
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def judge(column: pa.Array) -> pa.Array:
         trees = shared.value
-        texts = column.to_pylist()
-        lang, score, density = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)
-        lettered = [i for i, t in enumerate(texts) if t is not None] if trees else []
-        if lettered:
-            bits = trees.code_lengths([texts[i] for i in lettered])
+        lang, score, density = [UNKNOWN] * len(column), np.zeros(len(column)), np.full(len(column), np.nan)
+        lettered = np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False)) if trees else []
+        for part in range(0, len(lettered), 500):
+            rows = lettered[part : part + 500]
+            texts = column.take(pa.array(rows)).to_pylist()
+            bits = trees.code_lengths(texts)
             least = bits.min(1)
-            score[lettered] = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
-            density[lettered] = least / [len(texts[i]) for i in lettered]
-            for i, k in zip(lettered, bits.argmin(1)):
+            score[rows] = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
+            density[rows] = least / [len(t) for t in texts]
+            for i, k in zip(rows, bits.argmin(1)):
                 lang[i] = trees.languages[k]
         return pa.StructArray.from_arrays(
-            [pa.array(lang), pa.array(score), pa.array(density, from_pandas=True)], ["lang_pred", "score", "bits_per_byte"]
+            [pa.array(lang, pa.string()), pa.array(score), pa.array(density, from_pandas=True)],
+            ["lang_pred", "score", "bits_per_byte"],
         )
 
     lettered_text = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col).cast("binary"))

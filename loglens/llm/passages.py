@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglens.llm.common import stored
+from loglens.llm.common import sliced, stored
 
 _PHRASE = 8  # words whose hashes are compared to find an anchor
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -94,7 +94,7 @@ def _find_spans(texts: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, found = [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc, text in zip(batch.column(0).to_pylist(), sliced(batch.column(1))):
                 words = text.split()
                 if len(words) >= window:
                     found.append(_spans(words, window))
@@ -116,7 +116,7 @@ def _compared_windows(texts: DataFrame, spans: DataFrame, window: int) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, spans in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for text, spans in zip(sliced(batch.column(0)), batch.column(1)):
                 own = spans.values
                 anchor, content, first, windows, times = (own.field(i).to_numpy() for i in range(5))
                 windows = windows.astype(np.int64)
@@ -197,7 +197,7 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, n_words, n_removed = [], [], []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
+            for text, spans in zip(sliced(batch.column(1)), batch.column(2)):
                 words = (text or b"").split()
                 n_words.append(len(words))
                 n_removed.append(0)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import language, mixing, packing, passages, simhash, tokens
+from loglens.llm import forest, language, mixing, packing, passages, quality, search, simhash, tokens, urls
 from loglens.session import fresh_dir
 from loglens.sources.tables import read_table
 
@@ -60,3 +60,34 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints at most 4 bits apart."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of equal label linked by a cosine of 0.93 or more."""
+    return forest.near_duplicates(read_table(spark, data_dir, "embeddings"), least=0.93)
+
+
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's url judged by ``URL_RULES``."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector the five with the highest inner products."""
+    return search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is good text."""
+    return quality.classify(read_table(spark, data_dir, "documents"))

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import local_components, utf8
+from loglens.llm.common import local_components, sliced, utf8
 from loglens.operators.graph import connected_components
 from loglens.session import ensure_checkpoint_dir
 
@@ -65,7 +65,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()]
+            found = [fingerprint(t, shingle_words) for t in sliced(batch.column(1))]
             fp = pa.array(np.array(found, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), fp], ["doc_id", "fp"])
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +22,17 @@ from pyspark.sql import functions as F
 
 from loglens.llm.common import stored, utf8
 
-_MEMO_WORDS = 400_000
+_MEMO_WORDS = 200_000
 _BLOCK_IDS = 1 << 18
 
 
 class WordEncoder:
     """Encodes texts with one tokenizer file, each distinct word once.
 
-    A tokenizer that drops white space gives a text the ids of its words, one
-    after the other.  Whether this one does is tried when it is loaded; if
-    not, texts are encoded whole.  The memory for words is bounded: when it is
-    full, further words are encoded anew each time.
+    If the tokenizer splits texts at white space, which it drops, and between
+    letters and punctuation, a text has the ids of its words, one after the
+    other.  Other tokenizers get whole texts.  The memory for words is bounded:
+    when it is full, further words are encoded anew each time.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -41,14 +40,15 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        probes = ("a b", " a", "a ", "a\n\tb", "it 's  1 2, x", "  ")
-        self._by_word = all(
-            self._ids(p) == list(chain.from_iterable(self._ids(w) for w in p.split())) for p in probes
-        )
+        split = self._tokenizer.pre_tokenizer
+        pieces = [p for p, _ in split.pre_tokenize_str(" ab, cd.\n\tx ")] if split else []
+        self._by_word = pieces == ["ab", ",", "cd", ".", "x"]
         encoder = self
 
         class Memo(dict):
             def __missing__(self, word: bytes) -> bytes:
+                if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
+                    return self[word[:-1]] + self[word[-1:]]
                 ids = np.array(encoder._ids(word.decode()), encoder.dtype).tobytes()
                 if len(self) < _MEMO_WORDS:
                     self[word] = ids
