@@ -24,6 +24,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(df: DataFrame) -> None:
+    """Let the session send texts to Python a few megabytes at a time.
+
+    By default 10,000 rows or 64 MB go together, and Spark holds several such
+    batches outside its heap for every task.
+    """
+    df.sparkSession.conf.set(_BATCH_BYTES, 4 << 20)
+
+
 def utf8(text: str) -> Column:
     """The text's UTF-8 bytes; NULL reads as empty."""
     return F.coalesce(F.col(text).cast("string").cast("binary"), F.lit(b""))

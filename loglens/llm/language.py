@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import utf8
+from loglens.llm.common import small_batches, utf8
 
 _ORDER = 3  # bytes of context
 _PIECE = 1 << 19  # bytes scored together
@@ -127,6 +127,7 @@ def learn(
     Fitting reads a sample: about ``max_docs_per_language`` documents of each
     language, chosen by a hash of their id, whole texts each.
     """
+    small_batches(docs)
     labelled = docs.select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), utf8(text_col).alias("text")
     ).where("lang IS NOT NULL AND length(text) > 0")
@@ -171,6 +172,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text_col: str = "text"
     or has no letter is ``und`` with score 0 and no bits, and so is every text
     if nothing was learnt.  Existing columns with the new names are replaced.
     """
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")

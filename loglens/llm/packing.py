@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.common import shuffle_partitions, stored, utf8
+from loglens.llm.common import shuffle_partitions, small_batches, stored, utf8
 from loglens.llm.tokens import encoder
 
 
@@ -49,6 +49,7 @@ def cut(
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
 
+    small_batches(docs)
     rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
     kind = rows.schema[0].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids binary")

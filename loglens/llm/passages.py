@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglens.llm.common import sliced, stored
+from loglens.llm.common import sliced, small_batches, stored
 
 _PHRASE = 8  # words whose hashes are compared to find an anchor
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -185,6 +185,7 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     are.  NULL texts have no words and stay NULL.  Every row is a document, so
     repeated rows repeat each other.  Columns with the two new names are replaced.
     """
+    small_batches(docs)
     kept = docs.drop("n_words", "n_removed")
     rows = kept.select(
         F.struct("*").alias("row"),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import sliced, utf8
+from loglens.llm.common import sliced, small_batches, utf8
 
 _BUCKETS = 1 << 18
 _SYMBOLS = b"#$%&*+<=>@[\\]^_`{|}~"
@@ -134,6 +134,7 @@ def classify(
     three bytes has score 0.  Repeated rows give repeated results; other
     columns are ignored.
     """
+    small_batches(docs)
     rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

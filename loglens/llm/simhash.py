@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import local_components, sliced, utf8
+from loglens.llm.common import local_components, sliced, small_batches, utf8
 from loglens.operators.graph import connected_components
 from loglens.session import ensure_checkpoint_dir
 
@@ -69,6 +69,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             fp = pa.array(np.array(found, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), fp], ["doc_id", "fp"])
 
+    small_batches(docs)
     rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema[0].dataType.simpleString()}, fp long")
 

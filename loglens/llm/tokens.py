@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import stored, utf8
+from loglens.llm.common import small_batches, stored, utf8
 
 _MEMO_WORDS = 200_000
 _BLOCK_IDS = 1 << 18
@@ -89,6 +89,7 @@ def encode(
                 ids = [words.encode(t).tobytes() + end for t in rows.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
+    small_batches(docs)
     rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema[0].dataType.simpleString()}, ids binary")
 
