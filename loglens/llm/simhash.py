@@ -28,7 +28,7 @@ from loglens.operators.graph import connected_components
 from loglens.session import ensure_checkpoint_dir
 
 _SEED = 42
-_SUBTREE = 32  # fingerprints a subtree should hold on average, at most
+_SUBTREE = 256  # fingerprints a subtree should hold on average, at most
 _PAIRS = 1 << 19  # node pairs expanded together
 _ROWS = 1 << 17  # fingerprints walked together, when their subtrees allow
 
