@@ -30,31 +30,43 @@ def in_year(ts: Column | str, year: int) -> Column:
     return (c >= year_start(year)) & (c < year_start(year + 1))
 
 
-def minutes_between(start: Column | str, end: Column | str) -> Column:
-    """Minutes from ``start`` to ``end`` as a double, microsecond precision."""
+def _parts(start: Column | str, end: Column | str) -> Column:
+    """The interval between two wall-clock times.
+
+    ``timestamp_diff`` would read them in the session time zone and count an
+    hour more or less where clocks change.
+    """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(60_000_000.0)
+    return e - s
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` (wall-clock values, no zone)."""
+    gap = _parts(start, end)
+    minutes = (F.extract(F.lit("DAY"), gap).cast("long") * 24 + F.extract(F.lit("HOUR"), gap)) * 60 + F.extract(F.lit("MINUTE"), gap)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("long")
+
+
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """Minutes from ``start`` to ``end`` as a double, microsecond precision."""
+    return micros_between(start, end).cast("double") / F.lit(60_000_000.0)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` (wall-clock values, no zone)."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("SECOND", s, e)
+    return (micros_between(start, end) / 1_000_000).cast("long")
 
 
 def hour_start(ts: Column | str) -> Column:
     """The wall-clock time truncated to the hour, still ``timestamp_ntz``.
 
     ``date_trunc`` would return a zoned timestamp interpreted in the session
-    time zone, which shifts wall-clock hours inside daylight-saving gaps.
-    Whole hours since the epoch are counted and added back, which references
-    ``ts`` once.
+    time zone, which shifts wall-clock hours inside daylight-saving gaps.  The
+    minutes and seconds are taken off as an interval instead.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
-    epoch = F.expr(_EPOCH_NTZ)
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, c), epoch)
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.extract(F.lit("SECOND"), c))
 
 
 def wall_clock_instant(ts: Column | str) -> Column:
@@ -64,7 +76,7 @@ def wall_clock_instant(ts: Column | str) -> Column:
     keeps the mapping independent of the session time zone.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c))
+    return F.timestamp_micros(micros_between(F.expr(_EPOCH_NTZ), c))
 
 
 def instant_utc_date(ts: Column | str) -> Column:

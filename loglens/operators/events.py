@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import logs
+from loglens.functions.time import seconds_between
 from loglens.operators import oracle_sql as q
 
 # Event line shapes, as written by the resource manager client and the driver.
@@ -23,7 +24,7 @@ RESOURCE_REQUEST = (
     r"including (\d+) MB overhead"
 )
 FINISHED_TASK = r"Finished task (\d+)\.(\d+) in stage (\d+)\.(\d+) \(TID (\d+)\) in (\d+) ms on (\S+)(?:\s|$)"
-INPUT_SPLIT = r"Input split: (.+):(\d+)\+(\d+)\r?$"
+INPUT_SPLIT = r"(?s)Input split: (.+):(\d+)\+(\d+)\r?\z"
 PYTHON_TIMES = r"Times: total = (\d+), boot = (\d+), init = (\d+), finish = (\d+)"
 MEMORY_BLOCK = (
     r"stored as values in memory \(estimated size (\d+(?:\.\d+)?) (B|KB|MB|GB), "
@@ -250,7 +251,7 @@ def application_outcomes(lines: DataFrame, timeline: DataFrame) -> DataFrame:
         "application_id",
         final.alias("final_status"),
         F.col("exit_code"),
-        F.timestamp_diff("SECOND", "start_time", "end_time").cast("double").alias("duration_sec"),
+        seconds_between("start_time", "end_time").cast("double").alias("duration_sec"),
         final.isin("FAILED", "KILLED").alias("failed"),
     )
 

@@ -27,8 +27,7 @@ def level_counts(lines: DataFrame, keep_unlevelled: bool = False) -> DataFrame:
     """``log_level, count``: lines per level, largest first, ties by level.
 
     Lines without a level are left out unless ``keep_unlevelled``; then they
-    form the '' group.  Grouping happens before the '' group is dropped, so
-    the level regex runs once per line.
+    form the '' group.
     """
     counts = (
         lines.select(logs.log_level("value").alias("log_level"))
@@ -177,26 +176,12 @@ def sample_entries(lines: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
     )
 
 
-def sample_fraction(
-    lines: DataFrame, fraction: float = 0.001, seed: int = 42, method: str = "hash"
-) -> DataFrame:
-    """Keep each row with probability ``fraction``.
+def sample_fraction(lines: DataFrame, fraction: float = 0.001, seed: int = 42) -> DataFrame:
+    """Keep each row with probability ``fraction``, repeated rows independently of each other.
 
-    ``method="hash"`` keeps a row when a seeded hash of its position falls
-    below the fraction, so the same seed picks the same rows whatever the
-    partitioning; ``method="bernoulli"`` uses Spark's sampler, which is
-    repeatable only for the same partitioning.
+    The same seed picks the same rows as long as the table is read in the same partitions.
     """
-    if method == "bernoulli":
-        return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
-    key_cols = [c for c in ("file_path", "line_no", "value") if c in lines.columns]
-    # Map the 64-bit hash to [0, 1) through its low 53 bits.
-    u = (F.col("_h").bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
-    return (
-        lines.withColumn("_h", _row_hash(seed, key_cols))
-        .where(u < F.lit(float(fraction)))
-        .drop("_h")
-    )
+    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
 LEVEL_COUNTS_ALL_SQL = f"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import logs, patterns
-from loglens.functions.time import seconds_between
+from loglens.functions.time import micros_between, seconds_between
 from loglens.operators import oracle_sql as q
 from loglens.operators.ranking import running_total
 
@@ -237,7 +237,7 @@ def cluster_daily_usage(timeline: DataFrame) -> DataFrame:
     day_end = F.date_add("day", 1).cast("timestamp_ntz")
     lo = F.greatest(F.col("start_time"), day_start)
     hi = F.least(F.col("end_time"), day_end)
-    hours = F.timestamp_diff("MICROSECOND", lo, hi).cast("double") / F.lit(3_600_000_000.0)
+    hours = micros_between(lo, hi).cast("double") / F.lit(3_600_000_000.0)
     return days.groupBy("cluster_id", "day").agg(
         F.count(F.lit(1)).alias("active_apps"),
         F.count_if(F.to_date("start_time") == F.col("day")).cast("bigint").alias("started_apps"),

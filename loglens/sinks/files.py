@@ -30,17 +30,18 @@ CSV_OPTIONS = {
 def write_single_csv(df: DataFrame, path: str, order: Sequence[str | Column] = ()) -> str:
     """Write ``df`` as one CSV file (in a folder of its own) with a header row.
 
-    With ``order`` the rows are range-sorted first; ``coalesce(1)`` then
-    concatenates the sorted partitions in order without another shuffle.
+    With ``order`` the rows are sorted in the one task that writes them;
+    sorted partitions could reach it in another order.
     """
-    out = df.orderBy(*order) if order else df
-    out.coalesce(1).write.options(**CSV_OPTIONS).csv(path)
+    out = df.repartition(1)
+    out = out.sortWithinPartitions(*order) if order else out
+    out.write.options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def write_lines(lines: DataFrame, path: str) -> str:
     """Write a ``line_no, line`` report as one UTF-8 text file in line order."""
-    lines.orderBy("line_no").coalesce(1).select("line").write.text(path)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(path)
     return path
 
 
