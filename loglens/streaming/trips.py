@@ -45,12 +45,14 @@ def watermarked_daily_stream(trips: DataFrame, delay: str = "1 day") -> DataFram
     """Trips per pickup day, each day emitted once the watermark has passed it.
 
     Rows older than the watermark (latest pickup seen minus ``delay``) are
-    dropped by Spark, which keeps the aggregation state bounded.  Watermarks
+    dropped by Spark, which keeps the aggregation state bounded.  A pickup after
+    the month that delivered it cannot be true; it is left out, or one such row
+    would make all later deliveries late.  Watermarks
     need zoned timestamps, so the wall-clock pickup is mapped to an instant as
     if it were UTC and window starts are mapped back to dates the same way.
     """
     return (
-        trips.where(F.col(PICKUP).isNotNull())
+        trips.where(F.col(PICKUP) < F.add_months(F.to_date(F.concat("source_month", F.lit("-01"))), 1).cast("timestamp_ntz"))
         .select(wall_clock_instant(PICKUP).alias("event_time"))
         .withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "1 day"))
@@ -63,7 +65,11 @@ def streaming_trip_watermark_daily(
     spark: SparkSession, source: str, schema: str, work_dir: str, max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
-    """Finalized days, appended once each; days still open at the end are not emitted."""
+    """Finalized days, appended once each; days still open at the end are not emitted.
+
+    Run it after each delivery with the same ``work_dir``: the watermark moves
+    between micro-batches, so a delivery should be one, however many files it has.
+    """
     log = BatchLog(spark, f"{work_dir}/watermark_daily", WATERMARK_SCHEMA)
     stream = watermarked_daily_stream(read_landing(spark, source, schema, max_files_per_trigger))
     writer = stream.writeStream.outputMode("append").foreachBatch(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -71,19 +72,21 @@ def test_daily_trip_counts_with_late_months(spark, odd_dir):
     assert_same_rows(result, trip_streams.DAILY_TRIP_COUNTS_SQL, odd_dir)
 
 
-def test_watermark_emits_each_day_once(spark, sf_dir):
-    trips = tables.trips(spark, sf_dir)
+@pytest.mark.parametrize("files", [1, 5])
+def test_watermark_counts_all_trips_on_time(spark, files):
+    """Invented deliveries: late trips and pickups after their delivery month must not count."""
     land = tempfile.mkdtemp(prefix="loglens-land-") + "/in"
     work = tempfile.mkdtemp(prefix="loglens-work-")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in trips.schema.fields)
-    trips.repartition("source_month").write.parquet(land)
-    out = trip_streams.streaming_trip_watermark_daily(spark, land, schema, work, max_files_per_trigger=1)
-    rows = out.collect()
-    days = [r.pickup_date for r in rows]
-    assert len(days) == len(set(days)) and rows
-    exact = {r.d: r.n for r in trips.where("tpep_pickup_datetime IS NOT NULL").groupBy(
-        F.to_date("tpep_pickup_datetime").alias("d")).agg(F.count("*").alias("n")).collect()}
-    assert all(r.trips <= exact[r.pickup_date] for r in rows)
+    schema = "tpep_pickup_datetime timestamp_ntz, source_month string"
+    for month in (1, 2, 3):
+        rows = [(dt.datetime(2021, month, day, 12), f"2021-{month:02d}") for day in range(1, 29) for _ in range(day % 3 + 1)]
+        rows += [(dt.datetime(2029, 1, 1), f"2021-{month:02d}"), (None, f"2021-{month:02d}")]
+        rows += [(dt.datetime(2021, 1, 5), "2021-03")] * (month == 3)
+        spark.createDataFrame(rows, schema).repartition(files).write.mode("append").parquet(land)
+        out = trip_streams.streaming_trip_watermark_daily(spark, land, schema, work, state_partitions=2)
+    found = {r.pickup_date: r.trips for r in out.collect()}
+    expected = {dt.date(2021, m, d): d % 3 + 1 for m in (1, 2, 3) for d in range(1, 29)}
+    assert found == {day: n for day, n in expected.items() if day < dt.date(2021, 3, 27)}
 
 
 def test_state_partitions_leave_session_setting(spark, odd_dir):
