@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from loglens.llm.common import small_batches, stored, utf8
 
-_MEMO_WORDS = 200_000
+_MEMO_WORDS = 300_000
 _BLOCK_IDS = 1 << 18
+_CLOSING = b",.;:!?%$#&*)"
 
 
 class WordEncoder:
@@ -41,15 +42,29 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         split = self._tokenizer.pre_tokenizer
-        pieces = [p for p, _ in split.pre_tokenize_str(" ab, cd.\n\tx ")] if split else []
-        self._by_word = pieces == ["ab", ",", "cd", ".", "x"]
+        pieces = [p for p, _ in split.pre_tokenize_str(" ab,% cd.\n\tx ")] if split else []
+        self._by_word = pieces == ["ab", ",%", "cd", ".", "x"]
+        normal = self._tokenizer.normalizer
+        folds_case = normal is not None and normal.normalize_str("Ab") == "ab"
+        # Lower-case letters reach the model unchanged, so it can be asked directly, which takes half the time.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        direct = folds_case and not any(t.content.isalpha() for t in added)
+        model = self._tokenizer.model
         encoder = self
 
         class Memo(dict):
             def __missing__(self, word: bytes) -> bytes:
-                if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
-                    return self[word[:-1]] + self[word[-1:]]
-                ids = np.array(encoder._ids(word.decode()), encoder.dtype).tobytes()
+                # Words that differ in closing marks or case share an entry.
+                stem = word.rstrip(_CLOSING)
+                if len(stem) < len(word) and stem[-1:].isalpha():
+                    return self[stem] + self[word[len(stem) :]]
+                if folds_case and word.isalpha() and not word.islower():
+                    return self[word.lower()]
+                if direct and word.isalpha():
+                    found = [t.id for t in model.tokenize(word.decode())]
+                else:
+                    found = encoder._ids(word.decode())
+                ids = np.array(found, encoder.dtype).tobytes()
                 if len(self) < _MEMO_WORDS:
                     self[word] = ids
                 return ids
