@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.common import small_batches, stored, utf8
 
-_MEMO_WORDS = 300_000
+_MEMO_WORDS = 400_000
 _BLOCK_IDS = 1 << 18
 _CLOSING = b",.;:!?%$#&*)"
 
@@ -50,6 +50,9 @@ class WordEncoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         direct = folds_case and not any(t.content.isalpha() for t in added)
         model = self._tokenizer.model
+        # What the splitter makes of the accented letters of Latin-1, for the same purpose.
+        letters = [chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()]
+        accented = {ord(c): split.pre_tokenize_str(c)[0][0] for c in letters} if self._by_word else {}
         encoder = self
 
         class Memo(dict):
@@ -60,10 +63,11 @@ class WordEncoder:
                     return self[stem] + self[word[len(stem) :]]
                 if folds_case and word.isalpha() and not word.islower():
                     return self[word.lower()]
-                if direct and word.isalpha():
-                    found = [t.id for t in model.tokenize(word.decode())]
+                text = word.decode()
+                if direct and text.isalpha() and max(text) <= "\xff" and not {"\xaa", "\xb5", "\xba"} & set(text):
+                    found = [t.id for t in model.tokenize(text.lower().translate(accented))]
                 else:
-                    found = encoder._ids(word.decode())
+                    found = encoder._ids(text)
                 ids = np.array(found, encoder.dtype).tobytes()
                 if len(self) < _MEMO_WORDS:
                     self[word] = ids
