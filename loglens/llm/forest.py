@@ -66,16 +66,23 @@ def _reach(node: Node, vectors: np.ndarray, rows: np.ndarray, margin: float) ->
     yield from _reach(node.sides[1], vectors, rows[at >= node.middle - margin], margin)
 
 
-def _linked(vectors: np.ndarray, leaves: list[np.ndarray], leaf: int, sides: np.ndarray | None, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs at least ``least`` alike, and whether ``leaf`` is the first that both are in; a few rows at a time.
+def _earlier(leaves: pa.ListArray, leaf: int) -> np.ndarray:
+    """For every row the leaves before ``leaf`` that it is in, as bits."""
+    row, number = np.repeat(np.arange(len(leaves)), leaves.value_lengths()), leaves.flatten().to_numpy()
+    row, number = row[number < leaf], number[number < leaf]
+    known, at = np.unique(number, return_inverse=True)
+    member = np.zeros((len(leaves), len(known)), bool)
+    member[row, at] = True
+    return np.packbits(member, axis=1)
+
+
+def _linked(
+    vectors: np.ndarray, earlier: np.ndarray, sides: np.ndarray | None, least: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs at least ``least`` alike, and whether they share no earlier leaf; a few rows at a time.
 
     With ``sides``, only pairs from different sides are compared.
     """
-    width = max(map(len, leaves))
-    earlier = np.full((len(leaves), width), -1)
-    for i, own in enumerate(leaves):
-        own = own[own < leaf]
-        earlier[i, : len(own)] = own
     norms = np.sqrt((vectors * vectors).sum(1))
     for part in range(0, len(vectors), 256):
         cosine = vectors[part : part + 256] @ vectors.T / norms[part : part + 256, None] / norms
@@ -85,8 +92,7 @@ def _linked(vectors: np.ndarray, leaves: list[np.ndarray], leaf: int, sides: np.
         a, b = a[keep], b[keep]
         for k in range(0, len(a), 20_000):
             i, j = a[k : k + 20_000], b[k : k + 20_000]
-            shared = (earlier[i][:, :, None] == earlier[j][:, None, :]) & (earlier[i] >= 0)[:, :, None]
-            yield i, j, ~shared.any((1, 2))
+            yield i, j, ~(earlier[i] & earlier[j]).any(1)
 
 
 def near_duplicates(
@@ -124,8 +130,9 @@ def near_duplicates(
         own = sample.loc[sample["kind"] == kind, "vector"]
         points = np.stack(own.to_list()) if len(own) else np.zeros((0, 1))
         points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
-        # Vectors as far apart as a link allows differ by about this much along a random direction.
-        margin = np.sqrt((2 - 2 * least) / points.shape[1])
+        # Along a random direction, vectors as far apart as a link allows differ by about twice this much.  Of such
+        # pairs a split parts one in forty, so a tree may part some, but hardly ever all trees the same one.
+        margin = np.sqrt((2 - 2 * least) / points.shape[1]) / 2
         roots[kind] = margin, [grow(points, sizes[kind] / max(1, len(points)), margin, rng, leaves) for _ in range(trees)]
     shared = spark.sparkContext.broadcast(roots)
 
@@ -157,10 +164,10 @@ def near_duplicates(
     def compare(cell: pa.Table) -> pa.Table:
         points = cell.column("vector").combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
         side, copies, key = (cell.column(c).to_numpy() for c in ("side", "copies", "key"))
-        member = [np.array(m) for m in cell.column("leaves").to_pylist()]
+        earlier = _earlier(cell.column("leaves").combine_chunks(), cell.column("leaf")[0].as_py())
         within = cell.column("one")[0] == cell.column("other")[0]
         links, root = np.zeros(len(key), np.int64), np.arange(len(key))
-        for a, b, first in _linked(points, member, cell.column("leaf")[0].as_py(), None if within else side, least):
+        for a, b, first in _linked(points, earlier, None if within else side, least):
             np.add.at(links, a[first], copies[b[first]])
             np.add.at(links, b[first], copies[a[first]])
             root = local_components(len(key), np.append(np.arange(len(key)), a), np.append(root, b))
