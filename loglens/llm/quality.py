@@ -9,6 +9,7 @@ hashed byte trigrams, which also judges texts on which the heuristics are silent
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,8 +39,8 @@ def opinions(text: bytes) -> list[bool]:
     if n < 5:
         return [False] * len(HEURISTICS)
     sample = words[:: max(1, n // 200)]  # word counts compare alike for short and long texts
-    kinds = set(sample)
-    repeats = max(map(sample.count, kinds)) / len(sample) if len(sample) >= 20 else 0
+    kinds = Counter(sample)
+    repeats = max(kinds.values()) / len(sample) if len(sample) >= 20 else 0
     marks = (len(text) - len(text.translate(None, _MARKS))) / len(text)
     capitals = (len(text) - len(text.translate(None, _UPPER))) / len(text)
     return [
@@ -49,7 +50,7 @@ def opinions(text: bytes) -> list[bool]:
         text.count(b"!") > 0.2 * n,
         repeats > 0.25,
         len(sample) >= 20 and len(kinds) < 0.35 * len(sample),
-        sum(map(sample.count, (b"|", b"-", b"*", b">"))) > 0.1 * len(sample),
+        sum(kinds[mark] for mark in (b"|", b"-", b"*", b">")) > 0.1 * len(sample),
         marks < 0.06 and capitals < 0.1 and repeats < 0.15,
     ]
 
@@ -114,13 +115,15 @@ class Scorer:
 
     def score(self, text: bytes) -> float:
         """How likely a text is good; whole texts, in bounded memory."""
-        counts = np.zeros(0, np.int64)
-        for part in range(0, len(text), 1 << 20):
-            own = np.bincount(trigrams(text[part : part + (1 << 20) + 2]), minlength=len(counts))
-            own[: len(counts)] += counts
-            counts = own
-        bucket = np.flatnonzero(counts)
-        x = np.sqrt(counts[bucket] / counts.sum())
+        if len(text) < 1 << 15:  # sorting a short text's trigrams is cheaper than counting in all buckets
+            bucket, n = np.unique(trigrams(text), return_counts=True)
+        else:
+            counts = np.zeros(_BUCKETS, np.int64)
+            for part in range(0, len(text) - 2, 1 << 20):
+                counts += np.bincount(trigrams(text[part : part + (1 << 20) + 2]), minlength=_BUCKETS)
+            bucket = np.flatnonzero(counts)
+            n = counts[bucket]
+        x = np.sqrt(n / n.sum())
         return float(1 / (1 + np.exp(-np.clip(self.weights[bucket] @ x + self.bias, -30, 30))))
 
 
