@@ -115,3 +115,12 @@ def test_quality_of_held_out_texts(spark):
     right = sum(found[i].keep == bool(i % 4) for i in range(300))
     assert right >= 290 and found[903].keep and not any(found[i].keep for i in (900, 901, 902))
     assert quality.classify(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_long_and_short_texts_score_alike():
+    rng = np.random.default_rng(3)
+    scorer = quality.Scorer(rng.normal(size=1 << 18).astype(np.float32), 0.1)
+    unit = b"a few plain words, again; "
+    short, long = unit * 1000 + unit[:2], unit * 90_000 + unit[:2]
+    assert len(short) < 1 << 15 < 1 << 20 < len(long)
+    assert scorer.score(short) == pytest.approx(scorer.score(long), abs=1e-9)
