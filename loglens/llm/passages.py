@@ -3,19 +3,26 @@
 A window is a fixed number of consecutive words of one document.  Every word
 in a window that also starts anywhere else is removed, all occurrences alike.
 
-Comparing all windows would shuffle a row for every word, so each window is
-represented by its anchor, the smallest hash of the eight-word phrases in it.
-Equal windows have equal anchors, and neighbouring windows mostly share one, so
-a document becomes a few spans of windows with a common anchor.  Spans whose
-anchor occurs nowhere else are unique.  Of the others, spans that occur as a
-whole more than once repeat in all their windows; the rest, mostly at the ends
-of repeated passages, are compared window by window.
+First, recurring passages are confirmed.  Comparing all windows would shuffle a
+row for every word, so each window is represented by its anchor, the smallest
+hash of the eight-word phrases in it.  Equal windows have equal anchors, and
+neighbouring windows mostly share one, so a document becomes a few spans of
+windows with a common anchor.  Spans whose anchor occurs nowhere else are
+unique.  Of the others, spans that occur as a whole more than once repeat in
+all their windows; the rest, mostly at the ends of repeated passages, are
+compared window by window.
+
+Then every occurrence is located.  Documents are dealt into shards of a few
+megabytes.  A shard compiles the confirmed passages whose anchors its documents
+hold into one Aho-Corasick automaton and streams its documents through it.  So
+no automaton grows with the corpus, and no document is read by two of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -29,6 +36,7 @@ _PHRASE = 8  # words whose hashes are compared to find an anchor
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _MOST = 62  # windows in a span; one bit each in a long
+_SHARD_BYTES = 2 << 20  # of text that shares an automaton
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -110,39 +118,53 @@ def _find_spans(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(run, "anchor long, content long, doc long, first int, windows byte, loops boolean")
 
 
-def _compared_windows(texts: DataFrame, spans: DataFrame, window: int) -> DataFrame:
-    """``anchor, content, at, hash, times``: every window of the given spans, read from their documents."""
-    wanted = spans.groupBy("doc").agg(F.collect_list(F.struct("anchor", "content", "first", "windows", "times")).alias("spans"))
+def _span_words(texts: DataFrame, kinds: DataFrame, window: int) -> DataFrame:
+    """``anchor, content, times, differs, windows, words``: the words of one span of each kind, joined by spaces."""
+    kept = ["anchor", "content", "times", "differs", "windows"]
+    wanted = kinds.select("*", "one.*").groupBy("doc").agg(F.collect_list(F.struct(*kept, "first")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, spans in zip(sliced(batch.column(0)), batch.column(1)):
-                own = spans.values
-                anchor, content, first, windows, times = (own.field(i).to_numpy() for i in range(5))
-                windows = windows.astype(np.int64)
-                hashes = _rolling(_word_hashes(text.split()), window)
-                at = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-                columns = [np.repeat(anchor, windows), np.repeat(content, windows), at.astype(np.int8),
-                           hashes[np.repeat(first, windows) + at].view(np.int64), np.repeat(times, windows)]
+                words, own = text.split(), spans.values
+                edges = zip(own.field("first").to_pylist(), own.field("windows").to_pylist())
+                cut = [b" ".join(words[a : a + n + window - 1]) for a, n in edges]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in columns], ["anchor", "content", "at", "hash", "times"]
+                    [*map(own.field, kept), pa.array(cut, pa.binary())], [*kept, "words"]
                 )
 
     return texts.join(wanted, "doc").select("text", "spans").mapInArrow(
+        run, "anchor long, content long, times long, differs boolean, windows byte, words binary"
+    )
+
+
+def _compared_windows(spans: DataFrame, window: int) -> DataFrame:
+    """``anchor, content, at, hash, times``: every window of the given spans."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 5000):
+                rows = batch.slice(start, 5000)
+                hashes = [_rolling(_word_hashes(w.split()), window) for w in rows.column(3).to_pylist()]
+                windows = np.array([len(h) for h in hashes])
+                own = np.repeat(np.arange(len(windows)), windows)
+                at = np.arange(len(own)) - np.repeat(np.cumsum(windows) - windows, windows)
+                anchor, content, times = (rows.column(i).take(pa.array(own)) for i in range(3))
+                yield pa.RecordBatch.from_arrays(
+                    [anchor, content, pa.array(at.astype(np.int8)), _signed(np.concatenate(hashes)), times],
+                    ["anchor", "content", "at", "hash", "times"],
+                )
+
+    return spans.select("anchor", "content", "times", "words").mapInArrow(
         run, "anchor long, content long, at byte, hash long, times long"
     )
 
 
-def repeated_windows(texts: DataFrame, window: int = 35) -> DataFrame:
-    """``doc, spans``: for documents with repeated windows, ``(first, mask)`` of their spans.
+def _confirmed(texts: DataFrame, found: DataFrame, window: int) -> DataFrame:
+    """``anchor, content, words, mask``: kinds of spans with windows that occur more than once.
 
-    ``texts`` has ``doc long, text binary``, rows with one ``doc`` holding one
-    text.  Bit i of a ``mask`` says that the window starting i words after
-    ``first`` also starts elsewhere.
+    Bit i of ``mask`` says that the window starting at the i-th of ``words`` does.
     """
-    found = _find_spans(texts, window)
-    recurring = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("any_loops")).where("n > 1 OR any_loops")
-    found = stored(found.join(recurring.select("anchor"), "anchor"), "recurring-spans")
     kinds = stored(
         found.groupBy("anchor", "content").agg(
             F.count("*").alias("times"), F.max("loops").alias("loops"), F.min(F.struct("doc", "first", "windows")).alias("one")
@@ -150,31 +172,100 @@ def repeated_windows(texts: DataFrame, window: int = 35) -> DataFrame:
         "span-kinds",
     )
     differing = kinds.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("any_loops")).where("n > 1 OR any_loops")
-    compared = _compared_windows(
-        texts, kinds.join(differing.select("anchor"), "anchor").select("anchor", "content", "one.*", "times"), window
-    )
-    compared = stored(compared, "compared-windows")
+    # Kinds that are alone with their anchor and occur once repeat nowhere.
+    kinds = kinds.join(differing.select("anchor", F.lit(True).alias("differs")), "anchor", "left").where("times > 1 OR differs")
+    spans = stored(_span_words(texts, kinds, window), "span-words")
+    compared = stored(_compared_windows(spans.where("differs"), window), "compared-windows")
     repeated = compared.groupBy("anchor", "hash").agg(F.sum("times").alias("n")).where("n > 1").select("anchor", "hash")
     partly = (
         compared.join(repeated, ["anchor", "hash"])
         .groupBy("anchor", "content")
-        .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("mask"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("part"))
     )
-    wholly = kinds.where("times > 1").select("anchor", "content", F.expr("shiftleft(1L, one.windows) - 1").alias("mask"))
-    masks = wholly.union(partly).groupBy("anchor", "content").agg(F.bit_or("mask").alias("mask"))
+    whole = F.expr("shiftleft(1L, windows) - 1")
     return (
-        found.join(masks, ["anchor", "content"])
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct("first", "mask")).alias("spans"))
+        spans.join(partly, ["anchor", "content"], "left")
+        .select("anchor", "content", "words", F.when(F.col("times") > 1, whole).otherwise(F.col("part")).alias("mask"))
+        .where("mask IS NOT NULL")
     )
 
 
-def _covered(n_words: int, first: np.ndarray, mask: np.ndarray, window: int) -> np.ndarray:
-    """Which words the windows of the masks cover."""
-    span, at = np.nonzero(mask[:, None] >> np.arange(_MOST) & 1)
-    starts = first[span] + at
-    edges = np.bincount(starts, minlength=n_words + 1) - np.bincount(starts + window, minlength=n_words + 1)
-    return np.cumsum(edges)[:n_words] > 0
+def _edges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of true flags start, and where they are over."""
+    steps = np.diff(np.concatenate(([0], flags.astype(np.int8), [0])))
+    return np.flatnonzero(steps > 0), np.flatnonzero(steps < 0)
+
+
+class PassageAutomaton:
+    """Finds given passages in texts, word by word.
+
+    The automaton reads letters.  A word is written as two of them, the first
+    from another alphabet than the second, so matches begin and end at words.
+    """
+
+    def __init__(self, passages: list[list[bytes]]):
+        self._letters: dict[bytes, str] = {}
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for words in passages:
+            for word in words:
+                if word not in self._letters:
+                    n = len(self._letters)
+                    self._letters[word] = chr(n & 255) + chr(256 + (n >> 8))
+            self._automaton.add_word("".join(map(self._letters.__getitem__, words)))
+        self._automaton.make_automaton()
+
+    def covered(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """First words of the stretches that passages cover, and the first words after them."""
+        other = chr(0x10FFFF) * 2
+        letters = "".join([self._letters.get(w, other) for w in words])
+        steps = np.zeros(len(words) + 1, np.int64)
+        for last, length in self._automaton.iter(letters):
+            end = (last + 1) // 2
+            steps[end - length // 2] += 1
+            steps[end] -= 1
+        return _edges(np.cumsum(steps[:-1]) > 0)
+
+
+def _located(texts: DataFrame, found: DataFrame, passages: DataFrame, window: int) -> DataFrame:
+    """``doc, first, past``: the stretches of words that the passages cover in every document with any."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard = F.expr(f"pmod(doc, {size // _SHARD_BYTES + 1})").alias("shard")
+    needed = (
+        found.select(shard, "anchor", "content").distinct().join(passages, ["anchor", "content"]).select("shard", "words", "mask")
+    )
+
+    def run(docs: pa.Table, needed: pa.Table) -> pa.Table:
+        columns: tuple[list, list, list] = ([], [], [])
+        if needed.num_rows and docs.num_rows:
+            patterns = []
+            for words, mask in zip(needed["words"].to_pylist(), needed["mask"].to_pylist()):
+                own = words.split()
+                starts, ends = _edges(mask >> np.arange(_MOST) & 1)
+                patterns += [own[a : b + window - 1] for a, b in zip(starts.tolist(), ends.tolist())]
+            automaton = PassageAutomaton(patterns)
+            for doc, text in zip(docs["doc"].to_pylist(), docs["text"].to_pylist()):
+                first, past = automaton.covered(text.split())
+                if len(first):
+                    for column, value in zip(columns, (doc, first, past)):
+                        column.append(value)
+        kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc", "first", "past"])
+
+    shards = texts.select(shard, "doc", "text").groupBy("shard")
+    return shards.cogroup(needed.groupBy("shard")).applyInArrow(run, "doc long, first array<long>, past array<long>")
+
+
+def repeated_passages(texts: DataFrame, window: int = 35) -> DataFrame:
+    """``doc, first, past``: for documents with repeated windows, the stretches of words these cover.
+
+    A stretch begins at word ``first[i]`` and is over before word ``past[i]``.
+    ``texts`` has ``doc long, text binary``; rows with one ``doc`` hold one text.
+    """
+    found = _find_spans(texts, window)
+    recurring = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("any_loops")).where("n > 1 OR any_loops")
+    found = stored(found.join(recurring.select("anchor"), "anchor"), "recurring-spans")
+    each = texts.dropDuplicates(["doc"])
+    return _located(each, found, stored(_confirmed(each, found, window), "passages"), window)
 
 
 def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", window: int = 35) -> DataFrame:
@@ -193,27 +284,26 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
         F.xxhash64(id_col, text_col).alias("doc"),
     )
     texts = rows.select("doc", F.coalesce("text", F.lit(b"")).alias("text"))
-    found = repeated_windows(texts, window)
+    found = repeated_passages(texts, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, n_words, n_removed = [], [], []
-            for text, spans in zip(sliced(batch.column(1)), batch.column(2)):
+            for text, first, past in zip(sliced(batch.column(1)), batch.column(2), batch.column(3)):
                 words = (text or b"").split()
                 n_words.append(len(words))
                 n_removed.append(0)
-                if spans.is_valid:
-                    first, mask = (spans.values.field(i).to_numpy().astype(np.int64) for i in range(2))
-                    gone = _covered(len(words), first, mask, window)
-                    n_removed[-1] = int(gone.sum())
-                    text = b" ".join(w for w, g in zip(words, gone.tolist()) if not g)
+                if first.is_valid:
+                    left_words = [w for a, b in zip([0, *past.as_py()], [*first.as_py(), len(words)]) for w in words[a:b]]
+                    n_removed[-1] = len(words) - len(left_words)
+                    text = b" ".join(left_words)
                 left.append(text)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(left, pa.binary()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
                 ["row", "left", "n_words", "n_removed"],
             )
 
-    joined = rows.join(found, "doc", "left").select("row", "text", "spans")
+    joined = rows.join(found, "doc", "left").select("row", "text", "first", "past")
     schema = StructType([joined.schema["row"]]).add("left", "binary").add("n_words", "long").add("n_removed", "long")
     columns = [F.col("left").cast("string").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept.columns]
     return joined.mapInArrow(run, schema).select(*columns, "n_words", "n_removed")

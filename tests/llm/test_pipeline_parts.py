@@ -177,6 +177,20 @@ def test_repeated_passages_match_a_count_of_all_windows(spark):
     assert passages.remove_repeated(df.limit(0)).collect() == []
 
 
+def test_repeated_rows_repeat_each_other(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text, None, None, 0)] * 5 + [(2, "a " + text + " b", None, None, 0), (3, "c " * 9, None, None, 0)], SCHEMA)
+    found = sorted((r.doc_id, r.n_removed, r.text) for r in passages.remove_repeated(docs, window=12).collect())
+    assert found == [(1, 40, "")] * 5 + [(2, 40, "a b"), (3, 0, "c " * 9)]
+
+
+def test_automaton_matches_whole_words_only():
+    automaton = passages.PassageAutomaton([[b"a", b"b"], [b"b", b"cd"], [b"a", b"b"]])
+    first, past = automaton.covered(b"x a b cd b c d ab a b".split())
+    assert (first.tolist(), past.tolist()) == ([1, 8], [4, 10])
+    assert len(automaton.covered([])[0]) == 0
+
+
 def _invented(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(n))
 
