@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _MOST = 62  # windows in a span; one bit each in a long
 _SHARD_BYTES = 2 << 20  # of text that shares an automaton
+_COPIES = 10_000  # of one row made at a time
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -190,12 +192,6 @@ def _confirmed(texts: DataFrame, found: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _edges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of true flags start, and where they are over."""
-    steps = np.diff(np.concatenate(([0], flags.astype(np.int8), [0])))
-    return np.flatnonzero(steps > 0), np.flatnonzero(steps < 0)
-
-
 class PassageAutomaton:
     """Finds given passages in texts, word by word.
 
@@ -214,8 +210,8 @@ class PassageAutomaton:
             self._automaton.add_word("".join(map(self._letters.__getitem__, words)))
         self._automaton.make_automaton()
 
-    def covered(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """First words of the stretches that passages cover, and the first words after them."""
+    def covered(self, words: list[bytes]) -> np.ndarray:
+        """Which words the passages cover."""
         other = chr(0x10FFFF) * 2
         letters = "".join([self._letters.get(w, other) for w in words])
         steps = np.zeros(len(words) + 1, np.int64)
@@ -223,49 +219,30 @@ class PassageAutomaton:
             end = (last + 1) // 2
             steps[end - length // 2] += 1
             steps[end] -= 1
-        return _edges(np.cumsum(steps[:-1]) > 0)
+        return np.cumsum(steps[:-1]) > 0
 
 
-def _located(texts: DataFrame, found: DataFrame, passages: DataFrame, window: int) -> DataFrame:
-    """``doc, first, past``: the stretches of words that the passages cover in every document with any."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.expr(f"pmod(doc, {size // _SHARD_BYTES + 1})").alias("shard")
-    needed = (
-        found.select(shard, "anchor", "content").distinct().join(passages, ["anchor", "content"]).select("shard", "words", "mask")
-    )
+def repeated_passages(texts: DataFrame, window: int = 35) -> tuple[DataFrame, DataFrame]:
+    """Spans of the documents (``doc, anchor, content``), and which kinds of them hold recurring passages.
 
-    def run(docs: pa.Table, needed: pa.Table) -> pa.Table:
-        columns: tuple[list, list, list] = ([], [], [])
-        if needed.num_rows and docs.num_rows:
-            patterns = []
-            for words, mask in zip(needed["words"].to_pylist(), needed["mask"].to_pylist()):
-                own = words.split()
-                starts, ends = _edges(mask >> np.arange(_MOST) & 1)
-                patterns += [own[a : b + window - 1] for a, b in zip(starts.tolist(), ends.tolist())]
-            automaton = PassageAutomaton(patterns)
-            for doc, text in zip(docs["doc"].to_pylist(), docs["text"].to_pylist()):
-                first, past = automaton.covered(text.split())
-                if len(first):
-                    for column, value in zip(columns, (doc, first, past)):
-                        column.append(value)
-        kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc", "first", "past"])
-
-    shards = texts.select(shard, "doc", "text").groupBy("shard")
-    return shards.cogroup(needed.groupBy("shard")).applyInArrow(run, "doc long, first array<long>, past array<long>")
-
-
-def repeated_passages(texts: DataFrame, window: int = 35) -> DataFrame:
-    """``doc, first, past``: for documents with repeated windows, the stretches of words these cover.
-
-    A stretch begins at word ``first[i]`` and is over before word ``past[i]``.
-    ``texts`` has ``doc long, text binary``; rows with one ``doc`` hold one text.
+    ``texts`` has ``doc long, text binary``; rows with one ``doc`` hold one
+    text.  For the second table see ``_confirmed``.
     """
     found = _find_spans(texts, window)
     recurring = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("any_loops")).where("n > 1 OR any_loops")
     found = stored(found.join(recurring.select("anchor"), "anchor"), "recurring-spans")
-    each = texts.dropDuplicates(["doc"])
-    return _located(each, found, stored(_confirmed(each, found, window), "passages"), window)
+    return found, stored(_confirmed(texts.dropDuplicates(["doc"]), found, window), "passages")
+
+
+def _compiled(needed: pa.Table, window: int) -> PassageAutomaton:
+    """An automaton of the recurring windows in ``words, mask``, neighbouring ones as one passage."""
+    passages = []
+    for words, mask in zip(needed["words"].to_pylist(), needed["mask"].to_pylist()):
+        own = words.split()
+        steps = np.diff(np.concatenate(([0], mask >> np.arange(_MOST) & 1, [0])))
+        for a, b in zip(np.flatnonzero(steps > 0).tolist(), np.flatnonzero(steps < 0).tolist()):
+            passages.append(own[a : b + window - 1])
+    return PassageAutomaton(passages)
 
 
 def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", window: int = 35) -> DataFrame:
@@ -278,32 +255,39 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     """
     small_batches(docs)
     kept = docs.drop("n_words", "n_removed")
-    rows = kept.select(
-        F.struct("*").alias("row"),
-        F.col(text_col).cast("binary").alias("text"),
-        F.xxhash64(id_col, text_col).alias("doc"),
-    )
-    texts = rows.select("doc", F.coalesce("text", F.lit(b"")).alias("text"))
-    found = repeated_passages(texts, window)
+    text = F.col("row")[text_col]
+    doc = F.xxhash64(F.col("row")[id_col], F.coalesce(text, F.lit("")), "row").alias("doc")
+    rows = kept.select(F.struct("*").alias("row"))
+    texts = rows.select(doc, F.coalesce(text.cast("binary"), F.lit(b"")).alias("text"))
+    found, passages = repeated_passages(texts, window)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, n_words, n_removed = [], [], []
-            for text, first, past in zip(sliced(batch.column(1)), batch.column(2), batch.column(3)):
-                words = (text or b"").split()
-                n_words.append(len(words))
-                n_removed.append(0)
-                if first.is_valid:
-                    left_words = [w for a, b in zip([0, *past.as_py()], [*first.as_py(), len(words)]) for w in words[a:b]]
-                    n_removed[-1] = len(words) - len(left_words)
-                    text = b" ".join(left_words)
-                left.append(text)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(left, pa.binary()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
-                ["row", "left", "n_words", "n_removed"],
-            )
-
-    joined = rows.join(found, "doc", "left").select("row", "text", "first", "past")
-    schema = StructType([joined.schema["row"]]).add("left", "binary").add("n_words", "long").add("n_removed", "long")
-    columns = [F.col("left").cast("string").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept.columns]
-    return joined.mapInArrow(run, schema).select(*columns, "n_words", "n_removed")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard = F.expr(f"pmod(doc, {size // _SHARD_BYTES + 1})").alias("shard")
+    needed = found.select(shard, "anchor", "content").distinct().join(passages, ["anchor", "content"])
+    # Rows that are equal in all columns go through as one, so that no shard gets more than its share.
+    shards = rows.groupBy("row").agg(F.count("*").alias("copies")).select("row", "copies", doc).select(shard, "row", "copies")
+    place = kept.columns.index(text_col)
+
+    def run(docs: pa.Table, needed: pa.Table) -> pa.Table:
+        automaton = _compiled(needed, window) if needed.num_rows and docs.num_rows else None
+        left, n_words, n_removed = [], [], []
+        for text in pc.struct_field(docs["row"], [place]).cast(pa.binary()).to_pylist():
+            words = (text or b"").split()
+            gone = automaton.covered(words) if automaton else np.zeros(0, bool)
+            n_words.append(len(words))
+            n_removed.append(int(gone.sum()))
+            # Only changed texts are sent back beside their rows.
+            left.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]) if n_removed[-1] else None)
+        return pa.table(
+            [docs["row"], docs["copies"], pa.array(left, pa.binary()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
+            ["row", "copies", "left", "n_words", "n_removed"],
+        )
+
+    schema = StructType([shards.schema["row"], shards.schema["copies"]])
+    schema = schema.add("left", "binary").add("n_words", "long").add("n_removed", "long")
+    done = shards.groupBy("shard").cogroup(needed.select("shard", "words", "mask").groupBy("shard")).applyInArrow(run, schema)
+    # Copies come back in two steps, as one array could not hold any number of them.
+    done = done.withColumn("from", F.explode(F.expr(f"sequence(1, copies, {_COPIES})")))
+    done = done.withColumn("copy", F.explode(F.expr(f"sequence(from, least(from + {_COPIES - 1}, copies))")))
+    changed = F.coalesce(F.col("left").cast("string"), text).alias(text_col)
+    return done.select(*[changed if c == text_col else F.col("row")[c].alias(c) for c in kept.columns], "n_words", "n_removed")

@@ -186,9 +186,8 @@ def test_repeated_rows_repeat_each_other(spark):
 
 def test_automaton_matches_whole_words_only():
     automaton = passages.PassageAutomaton([[b"a", b"b"], [b"b", b"cd"], [b"a", b"b"]])
-    first, past = automaton.covered(b"x a b cd b c d ab a b".split())
-    assert (first.tolist(), past.tolist()) == ([1, 8], [4, 10])
-    assert len(automaton.covered([])[0]) == 0
+    assert np.flatnonzero(automaton.covered(b"x a b cd b c d ab a b".split())).tolist() == [1, 2, 3, 8, 9]
+    assert len(automaton.covered([])) == 0
 
 
 def _invented(rng, syllables, n):
