@@ -20,7 +20,8 @@ no automaton grows with the corpus, and no document is read by two of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import compress, repeat
 
 import ahocorasick
 import numpy as np
@@ -60,15 +61,17 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _starts(edges: np.ndarray) -> np.ndarray:
-    """First windows of spans between ``edges``, none longer than ``_MOST``."""
-    if (np.diff(edges) <= _MOST).all():
-        return edges[:-1]
-    return np.concatenate([np.arange(a, b, _MOST) for a, b in zip(edges[:-1], edges[1:])])
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i]`` to ``first[i] + count[i] - 1`` for every i, one after the other."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
 
 
-def _spans(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
-    """A document's spans: anchor, content hash, first window, windows, and whether two of them may be equal."""
+def _spans(words: list[bytes], lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Spans of documents whose words follow each other; none is shorter than a window.
+
+    Anchor, content hash, number of the document, first window, windows, and
+    whether two of them may be equal.
+    """
     h = _word_hashes(words)
     phrases = _rolling(h, _PHRASE)
     reach = window - _PHRASE + 1  # phrases in a window
@@ -77,21 +80,31 @@ def _spans(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
         step = min(width, reach - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    first = _starts(np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)])))
-    count = np.diff(np.append(first, len(least)))
+    begin, windows = np.cumsum(lengths) - lengths, lengths - window + 1
+    change = np.concatenate(([True], least[1:] != least[:-1]))
+    change[begin] = True
+    inside = _ranges(begin, windows)
+    first = inside[change[inside]]
+    doc = np.searchsorted(begin, first, "right") - 1
+    last = begin[doc] + windows[doc]
+    count = np.minimum(np.append(first[1:], last[-1]), last) - first
+    # None holds more windows than a mask has bits.
+    parts = -(-count // _MOST)
+    part = _ranges(np.zeros_like(parts), parts) * _MOST
+    first, count, doc = np.repeat(first, parts) + part, np.minimum(np.repeat(count, parts) - part, _MOST), np.repeat(doc, parts)
     # Word hashes times powers of an odd factor; dividing by the power at the start makes the sum depend on content only.
-    steps = np.arange(len(h))
-    powers = np.cumprod(np.where(steps > 0, _FACTOR, np.uint64(1)))
-    back = np.cumprod(np.where(steps > 0, _INVERSE, np.uint64(1)))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(h) * powers)))
-    content = _mixed((sums[first + count + window - 1] - sums[first]) * back[first] + count.astype(np.uint64))
+    powers = np.full(len(h), _FACTOR)
+    back = np.full(len(h), _INVERSE)
+    powers[0] = back[0] = 1
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(h) * np.cumprod(powers))))
+    content = _mixed((sums[first + count + window - 1] - sums[first]) * np.cumprod(back)[first] + count.astype(np.uint64))
     # Equal windows in one span need a phrase that comes again within the span's length.
     order = np.argsort(phrases, kind="stable")
     again = (phrases[order[1:]] == phrases[order[:-1]]) & (np.diff(order) < _MOST + reach)
     near = np.zeros(len(phrases) + 1, np.int64)
     near[order[:-1][again] + 1] = 1
     near = np.cumsum(near)
-    return least[first], content, first, count, near[first + count + reach - 1] > near[first]
+    return least[first], content, doc, first - begin[doc], count, near[first + count + reach - 1] > near[first]
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -103,19 +116,19 @@ def _find_spans(texts: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, found = [], []
-            for doc, text in zip(batch.column(0).to_pylist(), sliced(batch.column(1))):
-                words = text.split()
-                if len(words) >= window:
-                    found.append(_spans(words, window))
-                    docs.append(np.full(len(found[-1][0]), doc))
-            if found:
-                anchor, content, first, count, loops = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(anchor), _signed(content), pa.array(np.concatenate(docs)), pa.array(first.astype(np.int32)),
-                     pa.array(count.astype(np.int8)), pa.array(loops)],
-                    ["anchor", "content", "doc", "first", "windows", "loops"],
-                )
+            for start in range(0, batch.num_rows, 300):
+                rows = batch.slice(start, 300)
+                texts = [t.split() for t in rows.column(1).to_pylist()]
+                lengths = np.array([len(t) for t in texts])
+                long = lengths >= window
+                if long.any():
+                    words = [w for t in texts if len(t) >= window for w in t]
+                    anchor, content, own, first, count, loops = _spans(words, lengths[long], window)
+                    yield pa.RecordBatch.from_arrays(
+                        [_signed(anchor), _signed(content), pa.array(rows.column(0).to_numpy()[long][own]),
+                         pa.array(first.astype(np.int32)), pa.array(count.astype(np.int8)), pa.array(loops)],
+                        ["anchor", "content", "doc", "first", "windows", "loops"],
+                    )
 
     return texts.mapInArrow(run, "anchor long, content long, doc long, first int, windows byte, loops boolean")
 
@@ -147,17 +160,19 @@ def _compared_windows(spans: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 5000):
                 rows = batch.slice(start, 5000)
-                hashes = [_rolling(_word_hashes(w.split()), window) for w in rows.column(3).to_pylist()]
-                windows = np.array([len(h) for h in hashes])
+                hashes = _rolling(_word_hashes(b" ".join(rows.column(3).to_pylist()).split()), window)
+                windows = rows.column(4).to_numpy().astype(np.int64)
                 own = np.repeat(np.arange(len(windows)), windows)
-                at = np.arange(len(own)) - np.repeat(np.cumsum(windows) - windows, windows)
+                at = _ranges(np.zeros_like(windows), windows)
+                lengths = windows + window - 1
+                hashes = hashes[_ranges(np.cumsum(lengths) - lengths, windows)]
                 anchor, content, times = (rows.column(i).take(pa.array(own)) for i in range(3))
                 yield pa.RecordBatch.from_arrays(
-                    [anchor, content, pa.array(at.astype(np.int8)), _signed(np.concatenate(hashes)), times],
+                    [anchor, content, pa.array(at.astype(np.int8)), _signed(hashes), times],
                     ["anchor", "content", "at", "hash", "times"],
                 )
 
-    return spans.select("anchor", "content", "times", "words").mapInArrow(
+    return spans.select("anchor", "content", "times", "words", "windows").mapInArrow(
         run, "anchor long, content long, at byte, hash long, times long"
     )
 
@@ -199,21 +214,22 @@ class PassageAutomaton:
     from another alphabet than the second, so matches begin and end at words.
     """
 
-    def __init__(self, passages: list[list[bytes]]):
-        self._letters: dict[bytes, str] = {}
+    def __init__(self, passages: Iterable[list[bytes]]):
+        class Letters(dict):
+            def __missing__(self, word: bytes) -> str:
+                n = len(self)
+                self[word] = letters = chr(n & 255) + chr(256 + (n >> 8))
+                return letters
+
+        self._letters = Letters()
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for words in passages:
-            for word in words:
-                if word not in self._letters:
-                    n = len(self._letters)
-                    self._letters[word] = chr(n & 255) + chr(256 + (n >> 8))
             self._automaton.add_word("".join(map(self._letters.__getitem__, words)))
         self._automaton.make_automaton()
 
     def covered(self, words: list[bytes]) -> np.ndarray:
         """Which words the passages cover."""
-        other = chr(0x10FFFF) * 2
-        letters = "".join([self._letters.get(w, other) for w in words])
+        letters = "".join(map(self._letters.get, words, repeat(chr(0x10FFFF) * 2)))
         steps = np.zeros(len(words) + 1, np.int64)
         for last, length in self._automaton.iter(letters):
             end = (last + 1) // 2
@@ -234,15 +250,16 @@ def repeated_passages(texts: DataFrame, window: int = 35) -> tuple[DataFrame, Da
     return found, stored(_confirmed(texts.dropDuplicates(["doc"]), found, window), "passages")
 
 
-def _compiled(needed: pa.Table, window: int) -> PassageAutomaton:
-    """An automaton of the recurring windows in ``words, mask``, neighbouring ones as one passage."""
-    passages = []
+def _recurring(needed: pa.Table, window: int) -> Iterator[list[bytes]]:
+    """The recurring windows in ``words, mask``, neighbouring ones as one passage."""
     for words, mask in zip(needed["words"].to_pylist(), needed["mask"].to_pylist()):
         own = words.split()
-        steps = np.diff(np.concatenate(([0], mask >> np.arange(_MOST) & 1, [0])))
-        for a, b in zip(np.flatnonzero(steps > 0).tolist(), np.flatnonzero(steps < 0).tolist()):
-            passages.append(own[a : b + window - 1])
-    return PassageAutomaton(passages)
+        if mask == (1 << len(own) - window + 1) - 1:
+            yield own
+        else:
+            steps = np.diff(np.concatenate(([0], mask >> np.arange(_MOST) & 1, [0])))
+            for a, b in zip(np.flatnonzero(steps > 0).tolist(), np.flatnonzero(steps < 0).tolist()):
+                yield own[a : b + window - 1]
 
 
 def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", window: int = 35) -> DataFrame:
@@ -264,20 +281,21 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard = F.expr(f"pmod(doc, {size // _SHARD_BYTES + 1})").alias("shard")
     needed = found.select(shard, "anchor", "content").distinct().join(passages, ["anchor", "content"])
-    # Rows that are equal in all columns go through as one, so that no shard gets more than its share.
-    shards = rows.groupBy("row").agg(F.count("*").alias("copies")).select("row", "copies", doc).select(shard, "row", "copies")
+    # Rows that are equal in all columns go through as one, so that no shard has to hold more than its share.
+    dealt = rows.select("row", doc).select(shard, "row").repartition("shard")
+    shards = dealt.groupBy("shard", "row").agg(F.count("*").alias("copies"))
     place = kept.columns.index(text_col)
 
     def run(docs: pa.Table, needed: pa.Table) -> pa.Table:
-        automaton = _compiled(needed, window) if needed.num_rows and docs.num_rows else None
+        automaton = PassageAutomaton(_recurring(needed, window)) if needed.num_rows and docs.num_rows else None
         left, n_words, n_removed = [], [], []
         for text in pc.struct_field(docs["row"], [place]).cast(pa.binary()).to_pylist():
             words = (text or b"").split()
-            gone = automaton.covered(words) if automaton else np.zeros(0, bool)
+            gone = automaton.covered(words) if automaton else np.zeros(len(words), bool)
             n_words.append(len(words))
             n_removed.append(int(gone.sum()))
             # Only changed texts are sent back beside their rows.
-            left.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]) if n_removed[-1] else None)
+            left.append(b" ".join(compress(words, (~gone).tolist())) if n_removed[-1] else None)
         return pa.table(
             [docs["row"], docs["copies"], pa.array(left, pa.binary()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
             ["row", "copies", "left", "n_words", "n_removed"],
