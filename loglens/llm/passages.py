@@ -244,7 +244,7 @@ def repeated_passages(texts: DataFrame, window: int = 35) -> tuple[DataFrame, Da
     ``texts`` has ``doc long, text binary``; rows with one ``doc`` hold one
     text.  For the second table see ``_confirmed``.
     """
-    found = _find_spans(texts, window)
+    found = stored(_find_spans(texts, window), "spans")
     recurring = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("any_loops")).where("n > 1 OR any_loops")
     found = stored(found.join(recurring.select("anchor"), "anchor"), "recurring-spans")
     return found, stored(_confirmed(texts.dropDuplicates(["doc"]), found, window), "passages")
