@@ -28,10 +28,18 @@ def identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group with close SimHash fingerprints."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"])
+    """Keep one document, that with the smallest id, of each group with close SimHash fingerprints.
+
+    Every row is a document of its own, whatever its id: ids may be NULL or
+    occur in several sources.  NULL comes after all ids, and of rows that share
+    the smallest id one is kept.
+    """
+    # The row numbers are written down, so that all steps see the same ones.
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), "row")
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), "text"), id_col="key", shingle_words=4, max_bits=4)
+    kept = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
