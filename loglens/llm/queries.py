@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import forest, language, mixing, packing, passages, quality, search, simhash, tokens, urls
+from loglens.llm.common import stored
 from loglens.session import fresh_dir
 from loglens.sources.tables import read_table
 
@@ -51,9 +52,20 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix of sources takes from every document."""
-    taken = mixing.taken(read_table(spark, data_dir, "documents"))
-    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    """How many words of every document are in the mix of sources, counted in the mix itself."""
+    docs = read_table(spark, data_dir, "documents")
+    mix = stored(mixing.mixed(docs), "mix")
+    # Documents of one source that share an id are taken equally often.
+    copies = (
+        mix.select("doc_id", "source", F.lit(1).alias("drawn"), F.lit(0).alias("given"))
+        .union(docs.select("doc_id", "source", F.lit(0), F.lit(1)))
+        .groupBy(F.col("doc_id").alias("id"), F.col("source").alias("of"))
+        .agg(F.expr("sum(drawn) div sum(given)").alias("times"))
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of"))
+    return mixing.taken(docs).join(copies, same).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken")
+    )
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

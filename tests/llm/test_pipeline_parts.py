@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from loglens.llm import language, mixing, packing, passages, tokens
+from loglens.llm import language, mixing, packing, passages, queries, tokens
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
@@ -134,6 +134,19 @@ def test_mix_meets_targets(spark):
     assert mixing.mixed(docs.limit(0)).collect() == []
 
 
+def test_words_taken_are_those_in_the_mix(spark, monkeypatch):
+    rows = _rows(["w " * (1 + i % 30) for i in range(300)]) + [(None, "a b", None, "s1", 0), (5, "c", None, "s0", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    monkeypatch.setattr(queries, "read_table", lambda *_: docs)
+    expected = sorted((r.doc_id or -1, r.size, r.size * r.copies) for r in mixing.taken(docs).collect())
+    assert sorted((r.doc_id or -1, r.size, r.taken) for r in queries.source_mix(spark, "").collect()) == expected
+    whole = mixing.mixed
+    monkeypatch.setattr(mixing, "mixed", lambda docs: whole(docs).where("source = 's1'"))
+    found = queries.source_mix(spark, "").collect()
+    assert len(found) == len(rows)
+    assert sum(r.taken for r in found) == sum(len(r.text.split()) for r in mixing.mixed(docs).collect())
+
+
 def test_splitting_tree_keeps_every_quota():
     quotas = np.array([1000, 7, 0, 501])
     dealt = mixing.deal(quotas, 7, np.random.default_rng(1))
