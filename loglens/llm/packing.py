@@ -56,27 +56,39 @@ def cut(
 
 
 def _exact(left: np.ndarray, gap: int) -> list[int]:
-    """One, two or three remaining lengths that sum to ``gap``, or none.
+    """One, two or three remaining pieces whose lengths sum to ``gap``, or none.
 
     Bit x of ``have`` says that length x remains, so shifting its mirror image
-    puts the partner of every length beside it.
+    puts the partner of every length beside it.  A length is used twice or
+    three times only if as many pieces of it remain.
     """
     if left[gap]:
         return [gap]
     top = len(left) - 1
     have = int.from_bytes(np.packbits(left > 0, bitorder="little"), "little")
     mirror = int.from_bytes(np.packbits(left[::-1] > 0, bitorder="little"), "little")
-    pair = have & (mirror >> (top - gap))
+
+    def two(rest: int, used: int = 0) -> list[int]:
+        pairs = have & (mirror >> (top - rest))
+        while pairs:
+            longer = pairs.bit_length() - 1
+            if 2 * longer < rest:
+                break
+            pair = [longer, rest - longer]
+            if all(left[x] >= pair.count(x) + (x == used) for x in pair):
+                return pair
+            pairs ^= 1 << longer
+        return []
+
+    pair = two(gap)
     if pair:
-        longer = pair.bit_length() - 1
-        return [longer, gap - longer]
+        return pair
     for first in np.flatnonzero(left[:gap])[::-1].tolist():
         if 3 * first < gap:
             break
-        pair = have & (mirror >> (top - gap + first))
+        pair = two(gap - first, first)
         if pair:
-            longer = pair.bit_length() - 1
-            return [first, longer, gap - first - longer]
+            return [first, *pair]
     return []
 
 
@@ -87,7 +99,7 @@ def _fill(left: np.ndarray, longest: int) -> list[int]:
     members, gap = [longest], len(left) - 1 - longest
     while gap:
         more = _exact(left, gap)
-        if more and all(left[x] >= n for x, n in Counter(more).items()):
+        if more:
             return members + more
         fits = np.flatnonzero(left[: gap + 1])
         if not len(fits):

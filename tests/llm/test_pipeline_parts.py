@@ -7,6 +7,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -99,6 +100,21 @@ def test_plan_places_every_piece_once(seed):
         assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:])) and sum(places[-1]) <= 100
 
 
+def test_gaps_are_filled_with_pieces_that_remain():
+    # 60 leaves a gap of 40: 20 + 20 and 15 + 15 + 10 would need pieces twice, 18 + 12 + 10 is there.
+    assert packing.plan({60: 1, 20: 1, 18: 1, 15: 1, 12: 1, 10: 1}, 100).query("sequence == 0")["length"].sum() == 100
+    rng = random.Random(3)
+    for _ in range(300):
+        left = np.zeros(41, np.int64)
+        for x in rng.choices(range(1, 30), k=rng.randrange(1, 8)):
+            left[x] += 1
+        pieces = [x for x, n in enumerate(left) for _ in range(n)]
+        gap = rng.randrange(1, 41)
+        found = packing._exact(left, gap)
+        possible = any(sum(c) == gap for k in (1, 2, 3) for c in combinations(pieces, k))
+        assert bool(found) == possible and not Counter(found) - Counter(pieces) and sum(found) in (0, gap)
+
+
 def test_packing_odd_lengths(spark):
     df = spark.createDataFrame([(1, None, 5), (2, 0, 5), (3, 4, 5), (4, 4, 5), (4, 4, 5)], "id long, length int, offset int")
     found = packing.pack(df, ["id"], capacity=8)
