@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BINS = 4096
+_OWN = np.iinfo(np.int64).min + 1  # the lowest score; the number below it would stay the lowest when negated
 _QUERIES, _CANDIDATES = 1024, 8192  # rows in a block, about
 
 
@@ -38,25 +39,17 @@ def _matrix(table: pa.Table, name: str) -> np.ndarray:
 
 
 def _scores(queries: pa.Table, candidates: pa.Table) -> np.ndarray:
-    """Integer inner products; a query's own row gets the lowest number there is."""
+    """Integer inner products; a query's own row gets ``_OWN``."""
     q, c = _matrix(queries, "vector"), _matrix(candidates, "vector")
     largest = float(np.abs(q).max(initial=0)) * float(np.abs(c).max(initial=0)) * q.shape[1]
     exact = largest < 2**53  # doubles are exact and faster
     out = (q.astype(float) @ c.T.astype(float)).astype(np.int64) if exact else q @ c.T
     same = queries.column("id").to_numpy()[:, None] == candidates.column("id").to_numpy()
-    return np.where(same, np.iinfo(np.int64).min, out)
+    return np.where(same, _OWN, out)
 
 
-def top_k(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
-    """``query_id, rank, vec_id, score``: for each query the ``k`` highest inner products with other rows.
-
-    ``queries`` says which rows are queries; every row is a candidate for
-    every query but those with its id.  Ties go to smaller ids.  If there are
-    fewer candidates, all are returned.  Rows without an id and vectors that
-    ``quantized`` makes NULL take no part, and only vectors of equal length are
-    compared.  Scores must fit a long.  Other columns are ignored.
-    """
-    spark = vectors.sparkSession
+def _selected(vectors: DataFrame, queries: Column, k: int, id_col: str, vector_col: str, scale: int) -> DataFrame:
+    """``query_id, vec_id, score``: the ``k`` highest of each query, and at most ``k`` ties from every block."""
     rows = (
         vectors.select(F.col(id_col).cast("long").alias("id"), quantized(vector_col, scale).alias("vector"), queries.alias("asks"))
         .where("id IS NOT NULL AND vector IS NOT NULL AND size(vector) > 0")
@@ -97,8 +90,8 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_id
             most = min(k, scores.shape[1])
             best = -np.partition(-scores, most - 1, axis=1)[:, :most]  # lower ones cannot be among the k highest
             bins = (best - q.column("low").to_numpy()[:, None]) // step
-            here, _ = np.nonzero((bins >= 0) & (bins < _BINS) & (best > np.iinfo(np.int64).min))
-            inside = bins[(bins >= 0) & (bins < _BINS) & (best > np.iinfo(np.int64).min)]
+            here, _ = np.nonzero((bins >= 0) & (bins < _BINS) & (best > _OWN))
+            inside = bins[(bins >= 0) & (bins < _BINS) & (best > _OWN)]
             pairs, n = np.unique(np.stack([here, inside]), axis=1, return_counts=True)
             return pa.table({"id": q.column("id").to_numpy()[pairs[0]], "bin": pairs[1], "n": n})
 
@@ -133,9 +126,21 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_id
             "query_id": q.column("id").to_numpy()[at], "vec_id": c.column("id").to_numpy()[of], "score": scores[at, of],
         })
 
+    return over_blocks(asking, keep, "query_id long, vec_id long, score long")
+
+
+def top_k(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
+    """``query_id, rank, vec_id, score``: for each query the ``k`` highest inner products with other rows.
+
+    ``queries`` says which rows are queries; every row is a candidate for
+    every query but those with its id.  Ties go to smaller ids.  If there are
+    fewer candidates, all are returned.  Rows without an id and vectors that
+    ``quantized`` makes NULL take no part, and only vectors of equal length are
+    compared.  Scores must fit a long.  Other columns are ignored.
+    """
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        over_blocks(asking, keep, "query_id long, vec_id long, score long")
+        _selected(vectors, queries, k, id_col, vector_col, scale)
         .withColumn("rank", F.row_number().over(ranked))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

@@ -69,6 +69,12 @@ def test_highest_products_match_all_scores(spark, monkeypatch, n):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_one_block_of_vectors_yields_only_the_highest(spark):
+    vectors = spark.createDataFrame(_vectors(np.random.default_rng(1), 200)[:200], VECTORS)
+    found = search._selected(vectors, F.col("vec_id") % 50 == 0, 5, "vec_id", "embedding", 256).groupBy("query_id").count()
+    assert sorted(map(tuple, found.collect())) == [(0, 5), (50, 5), (100, 5), (150, 5)]
+
+
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
          ("com/de/", "block"), ("example.org/es/a/b", "allow"), ("example.org/es/a", "block"), ("x.com/", "block"), ("org/", "allow")]
 
