@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import forest, language, mixing, packing, passages, quality, search, simhash, tokens, urls
+from loglens.llm import divergence, forest, language, mixing, packing, passages, quality, search, simhash, tokens, toxicity, urls
 from loglens.llm.common import stored
 from loglens.session import fresh_dir
 from loglens.sources.tables import read_table
@@ -103,3 +103,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is good text."""
     return quality.classify(read_table(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from the labels of two thirds of them; ``held_out`` marks the others."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents")
+    grammar = toxicity.learn(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs.select("doc_id", "text"), grammar).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return divergence.audit(read_table(spark, data_dir, "documents"), least_docs=10, top_terms=10)
