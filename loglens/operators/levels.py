@@ -179,9 +179,14 @@ def sample_entries(lines: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
 def sample_fraction(lines: DataFrame, fraction: float = 0.001, seed: int = 42) -> DataFrame:
     """Keep each row with probability ``fraction``, repeated rows independently of each other.
 
-    The same seed picks the same rows as long as the table is read in the same partitions.
+    The same seed picks the same rows however the table is stored: equal rows
+    are counted, their copies numbered, and a copy is kept by a hash of seed, row
+    and number.
     """
-    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    copies = lines.groupBy(*lines.columns).agg(F.count("*").alias("_copies"))
+    numbered = copies.select(*lines.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *lines.columns, "_copy"), F.lit(1 << 53))
+    return numbered.where(drawn < int(fraction * (1 << 53))).drop("_copy")
 
 
 LEVEL_COUNTS_ALL_SQL = f"""

@@ -16,21 +16,24 @@ from loglens.functions import logs
 
 from loglens.operators import (
     activity,
+    anomalies,
     daily,
     distributions,
     entries,
+    event_logs,
     events,
     graph,
     levels,
     models,
     parsing,
+    release,
     reports,
     trips,
     usage,
 )
-from loglens.plans import incremental, jobs, trip_quality
+from loglens.plans import event_ingest, fare_sketches, incremental, jobs, trip_quality
 from loglens.session import ensure_checkpoint_dir, fresh_dir
-from loglens.sinks.files import write_lines, write_single_csv
+from loglens.sinks.files import write_lines, write_single_csv, write_table
 from loglens.sinks.versioned import VersionedTable
 from loglens.sources.results import read_result_csv
 from loglens.sources import tables
@@ -299,31 +302,6 @@ def daily_top5_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_top5_report(daily_trip_metrics_exact(spark, data_dir))
 
 
-# ---------------------------------------------------------------------- jobs
-
-def log_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "log_level_job")
-    return jobs.log_level_job(spark, tables.log_lines(spark, data_dir), out)
-
-
-def cluster_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "cluster_usage_job")
-    return jobs.cluster_usage_job(spark, tables.log_lines(spark, data_dir), out)
-
-
-def duration_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the timeline with the usage job, then profile durations from the saved file."""
-    usage_out = fresh_dir(spark, "cluster_usage_job")
-    jobs.cluster_usage_job(spark, tables.log_lines(spark, data_dir), usage_out)
-    out = fresh_dir(spark, "duration_profile_job")
-    return jobs.duration_profile_job(spark, f"{usage_out}/timeline.csv", out)
-
-
-def daily_trip_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "daily_trip_summary_job")
-    return jobs.daily_trip_summary_job(spark, tables.trips(spark, data_dir), out, year=2021)
-
-
 # -------------------------------------------------------------- trip quality
 
 def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -537,3 +515,48 @@ def executor_allocation_progress(spark: SparkSession, data_dir: str) -> DataFram
 
 def cluster_host_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.cluster_host_load(tables.log_lines(spark, data_dir))
+
+
+# ----------------------------------------------------------------- event logs
+
+def event_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the task table and the quarantine of unreadable lines; return the task table."""
+    return event_ingest.ingest_event_logs(spark, tables.event_lines(spark, data_dir), fresh_dir(spark, "event_log_ingest")).tasks()
+
+
+def stage_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return event_logs.stage_bottlenecks(event_logs.task_ends(tables.event_lines(spark, data_dir)))
+
+
+def shuffle_bytes_by_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    return event_logs.shuffle_bytes_by_application(event_logs.task_ends(tables.event_lines(spark, data_dir)))
+
+
+def executor_sizing_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.event_lines(spark, data_dir)
+    return event_logs.executor_sizing_advice(event_logs.added_executors(lines), event_logs.task_ends(lines))
+
+
+def errors_by_running_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = incremental.parse_lines(tables.log_lines(spark, data_dir))
+    return event_logs.errors_by_running_stage(parsed, event_logs.stage_runs(tables.event_lines(spark, data_dir)))
+
+
+# -------------------------------------------------------- sharing and anomalies
+
+def anonymized_log_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all log lines with their host names masked as a table and return it."""
+    masked = release.mask_hosts(tables.log_lines(spark, data_dir))
+    return spark.read.parquet(write_table(masked, f"{fresh_dir(spark, 'anonymized_log_release')}/lines"))
+
+
+def container_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.container_anomalies(tables.log_lines(spark, data_dir))
+
+
+# ------------------------------------------------------------- saved summaries
+
+def stored_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save fare summaries per day and delivering month, then ask them for every month, quarter and the year."""
+    saved = fare_sketches.save_fare_sketches(tables.trips(spark, data_dir), f"{fresh_dir(spark, 'fare_sketches')}/days")
+    return fare_sketches.fare_quantiles(spark, saved, fare_sketches.calendar_ranges(2021))

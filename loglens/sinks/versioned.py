@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,6 +64,13 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(f"{self.root}/{committed[max(committed)]}")
 
+    def every_version(self) -> DataFrame:
+        """The rows of all committed versions, each with its ``version``."""
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        rows = reader.parquet(*[f"{self.root}/{name}" for name in self._committed().values()])
+        of = F.regexp_extract("_metadata.file_path", r"/v(\d+)-[0-9a-f]+/[^/]*$", 1)
+        return rows.select("*", of.cast("long").alias("version"))
+
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Publish ``df`` as ``version`` (default: the next one); a committed version is kept."""
         committed = self._committed()

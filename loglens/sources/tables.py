@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CONTAINER_LOG_LINES = "container_log_lines"
 LOG_FILE_LISTING = "log_file_listing"
+APPLICATION_EVENT_LINES = "application_event_lines"
 TAXI_TRIPS = "taxi_trips"
 TAXI_ZONES = "taxi_zones"
 
@@ -29,6 +30,11 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CONTAINER_LOG_LINES)
 
 
+def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_path string, line_no bigint, value string``: one JSON object a line of an application's event log."""
+    return read_table(spark, data_dir, APPLICATION_EVENT_LINES)
+
+
 def log_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_path, size_bytes, modified_at``: one row per stored object."""
     return read_table(spark, data_dir, LOG_FILE_LISTING)

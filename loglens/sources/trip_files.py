@@ -1,5 +1,5 @@
-"""Monthly trip files: choosing months, reading them as one table, and a
-per-file read diagnostic.
+"""Monthly trip files: choosing months, reading them as one table, and
+checking each delivered file.
 
 Two layouts are supported.  A partitioned folder (``source_month=YYYY-MM/``)
 is read through its root with a filter on the partition column, which
@@ -10,9 +10,14 @@ expanded into exactly the chosen paths.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MONTH_COLUMN = "source_month"
@@ -49,45 +54,74 @@ def read_month_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def per_file_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Diagnostic: rows per file under ``root``, skipping unreadable files.
+def delivered_months(spark: SparkSession, template: str) -> list[str]:
+    """Months that have a file under a ``{ym}`` template, sorted."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(template.format(ym="*"))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    name = re.compile(re.escape(template.rsplit("/", 1)[-1]).replace(re.escape("{ym}"), r"(\d{4}-\d{2})"))
+    return sorted(m[1] for status in found if (m := name.fullmatch(status.getPath().getName())))
 
-    Corrupt or unreadable files are skipped instead of failing the job
-    (``ignoreCorruptFiles``); compare the result with a listing of ``root``
-    to see which files yielded nothing.
+
+@dataclass(frozen=True)
+class FileRead:
+    """What one file gave: its summary row, or the reason why it could not be read."""
+
+    month: str
+    summary: Row | None
+    reason: str | None
+
+
+def read_each(
+    spark: SparkSession, template: str, months: Sequence[str], summary: Sequence[Column], at_once: int = 8
+) -> list[FileRead]:
+    """Read every month's file on its own and to its end, and summarize it by aggregates.
+
+    Each file is a Spark job, so a damaged file fails alone and a large one is
+    still spread over tasks.  All columns of all rows are decoded: a count alone
+    would read no more than the file's footer.
     """
-    df = spark.read.option("ignoreCorruptFiles", "true").parquet(root)
-    return df.select(F.col("_metadata.file_path").alias("file"), *df.columns)
 
+    def read(month: str) -> FileRead:
+        try:
+            options = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+            rows = spark.read.options(**options).parquet(template.format(ym=month))
+            whole = F.bit_xor(F.xxhash64(*rows.columns)).alias("_whole")
+            return FileRead(month, rows.agg(*summary, whole).first(), None)
+        except (PySparkException, Py4JError) as error:
+            causes = re.findall(r"(?:Caused by: |^)([^\n]+)", str(error))
+            return FileRead(month, None, causes[-1][:500] if causes else type(error).__name__)
 
-def list_data_files(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the data files under ``root`` (recursively; hidden and marker files skipped)."""
-    jvm = spark.sparkContext._jvm
-    hroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(hroot, True)
-    out = []
-    while it.hasNext():
-        p = it.next().getPath()
-        if not p.getName().startswith(("_", ".")):
-            out.append(p.toUri().toString())
-    return sorted(out)
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(read, months))
 
 
-def file_read_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per data file under ``root``: rows read and whether any row could be read.
+def delivery_audit(spark: SparkSession, template: str, year: int = 2021) -> DataFrame:
+    """``month, status, rows, reason`` for each month of ``year`` and each other month with a file.
 
-    The listing (one row per file, taken from storage metadata) is joined with
-    the rows actually read while skipping unreadable files, so a corrupt file
-    shows up with ``rows = 0`` instead of failing the whole read.
+    ``status`` is ``missing``, ``unreadable`` or ``readable``; an empty file is
+    readable and has 0 rows.  ``reason`` says why a file could not be read.
     """
-    listed = spark.createDataFrame([(f,) for f in list_data_files(spark, root)], "file string")
-    read = per_file_rows(spark, root).groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
-    # Paths from the listing and from the scan may differ in their scheme prefix.
-    norm = F.regexp_replace(F.col("file"), "^file:(//)?", "file:")
+    delivered = delivered_months(spark, template)
+    read = {f.month: f for f in read_each(spark, template, delivered, [F.count("*").alias("rows")])}
+    rows = []
+    for month in sorted({*month_range(f"{year}-01", f"{year}-12"), *delivered}):
+        found = read.get(month)
+        status = "missing" if found is None else "unreadable" if found.reason else "readable"
+        rows.append((month, status, found.summary["rows"] if status == "readable" else None, found and found.reason))
+    return spark.createDataFrame(rows, "month string, status string, rows bigint, reason string")
+
+
+def file_row_counts(spark: SparkSession, template: str) -> tuple[DataFrame, DataFrame]:
+    """Per delivered month its rows, NULL pickups and first and last pickup; and ``source_month, reason`` of files that failed."""
+    pickup = F.col("tpep_pickup_datetime")
+    summary = [
+        F.count("*").alias("rows"), F.count_if(pickup.isNull()).alias("null_pickups"),
+        F.min(pickup).alias("min_pickup"), F.max(pickup).alias("max_pickup"),
+    ]
+    read = read_each(spark, template, delivered_months(spark, template), summary)
+    counts = [(f.month, *f.summary[:4]) for f in read if f.summary]
+    failures = [(f.month, f.reason) for f in read if f.reason]
     return (
-        listed.withColumn("_k", norm)
-        .join(read.withColumn("_k", norm).drop("file"), "_k", "left")
-        .select("file", F.coalesce("rows", F.lit(0)).alias("rows"))
-        .withColumn("readable", F.col("rows") > 0)
+        spark.createDataFrame(counts, "source_month string, rows bigint, null_pickups bigint, min_pickup timestamp_ntz, max_pickup timestamp_ntz"),
+        spark.createDataFrame(failures, "source_month string, reason string"),
     )

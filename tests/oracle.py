@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("container_log_lines", "log_file_listing", "taxi_trips", "taxi_zones")
+TABLES = ("container_log_lines", "log_file_listing", "taxi_trips", "taxi_zones", "application_event_lines")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -97,32 +97,6 @@ def test_scan_text_logs_missing_path_fails(spark):
         scan_text_logs(spark, "/nonexistent/loglens/path/*.log").count()
 
 
-def test_file_read_report_flags_corrupt_file(spark, small_dir):
-    from pyspark.sql import functions as F
-
-    from loglens.sources import trip_files
-
-    root = tempfile.mkdtemp(prefix="loglens-months-") + "/trips"
-    tables.trips(spark, small_dir).where(F.col("source_month") <= "2021-03").write.partitionBy("source_month").parquet(root)
-    bad_dir = os.path.join(root, "source_month=2021-04")
-    os.makedirs(bad_dir)
-    # Deliberately corrupted bytes standing in for a damaged delivery, made up for the test.
-    with open(os.path.join(bad_dir, "part-broken.parquet"), "wb") as f:
-        f.write(b"PAR1 not really parquet")
-    report = {r.file.rsplit("/", 2)[-2]: r for r in trip_files.file_read_report(spark, root).collect()}
-    assert not report["source_month=2021-04"].readable
-    assert all(report[m].readable for m in report if m != "source_month=2021-04")
-    counts = {r.source_month: r.rows for r in _file_counts(spark, root).collect()}
-    assert set(counts) == {"2021-01", "2021-02", "2021-03"}
-
-
-def _file_counts(spark, root):
-    from loglens.operators import trips as trip_ops
-    from loglens.sources import trip_files
-
-    return trip_ops.file_row_counts(trip_files.per_file_rows(spark, root))
-
-
 def test_command_line_runs_jobs(spark, small_dir):
     from loglens.__main__ import main
 
