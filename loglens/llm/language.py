@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loglens.llm.common import small_batches, utf8
 
 _ORDER = 3  # bytes of context
-_PIECE = 1 << 19  # bytes scored together
+_PIECE = 1 << 16  # bytes scored together
 UNKNOWN = "und"
 
 
@@ -125,7 +125,8 @@ def learn(
     """Context trees from labelled documents; None if there are none.
 
     Fitting reads a sample: about ``max_docs_per_language`` documents of each
-    language, chosen by a hash of their id, whole texts each.
+    language, chosen by a hash of their id and text, whole texts each, so
+    documents whose ids are missing or shared are sampled like others.
     """
     small_batches(docs)
     labelled = docs.select(
@@ -136,7 +137,7 @@ def learn(
         return None
     languages = sorted(sizes)
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, max_docs_per_language / sizes[lang]))])
-    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = labelled.where(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

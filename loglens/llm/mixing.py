@@ -1,7 +1,7 @@
 """Mixing documents of several sources to target weights.
 
 Every source has a target number of words.  Its documents are put in a random
-but repeatable order by a hash of their id and cut into blocks of equal parts
+but repeatable order by a hash of their id and text and cut into blocks of equal parts
 of the hash range.  A target above the source's size takes all blocks once or
 more, and then the first part of the order again, up to the hash value at which
 the target is met; that value is found by histograms of words over ever
@@ -77,8 +77,8 @@ class Mix:
     seed: int = 1
 
     def place(self) -> Column:
-        """A document's place in its source's random order."""
-        return F.pmod(F.xxhash64(F.lit(self.seed), F.col(self.id_col)), F.lit(_RANGE))
+        """A document's place in its source's random order; ids may be missing or shared."""
+        return F.pmod(F.xxhash64(F.lit(self.seed), F.col(self.id_col), F.col(self.text_col)), F.lit(_RANGE))
 
 
 def _copies() -> Column:
@@ -148,7 +148,7 @@ def taken(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies``: how often the mix takes each document.
 
     Sizes are words; NULL and empty texts have size 0.  A NULL source is a
-    source of its own.  Documents with equal ids are taken equally often.  An
+    source of its own.  Documents with equal ids and texts are taken equally often.  An
     empty table gives an empty result.  The driver holds one row and a list of
     blocks for each source, so sources must be countable there.
     """

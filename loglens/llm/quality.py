@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loglens.llm.common import sliced, small_batches, utf8
 
 _BUCKETS = 1 << 18
+_STRETCH = 200  # words
 _SYMBOLS = b"#$%&*+<=>@[\\]^_`{|}~"
 _UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MARKS = bytes(c for c in range(33, 127) if not chr(c).isalpha())
@@ -38,9 +39,12 @@ def opinions(text: bytes) -> list[bool]:
     n = len(words)
     if n < 5:
         return [False] * len(HEURISTICS)
-    sample = words[:: max(1, n // 200)]  # word counts compare alike for short and long texts
-    kinds = Counter(sample)
-    repeats = max(kinds.values()) / len(sample) if len(sample) >= 20 else 0
+    kinds = Counter(words)
+    repeats = max(kinds.values()) / n if n >= 20 else 0
+    # Long texts repeat words anyway, so different words are counted in stretches that cover the text.
+    stretches = max(1, round(n / _STRETCH))
+    edges = [n * i // stretches for i in range(stretches + 1)]
+    different = sum(len(set(words[a:b])) / (b - a) for a, b in zip(edges, edges[1:])) / stretches
     marks = (len(text) - len(text.translate(None, _MARKS))) / len(text)
     capitals = (len(text) - len(text.translate(None, _UPPER))) / len(text)
     return [
@@ -49,8 +53,8 @@ def opinions(text: bytes) -> list[bool]:
         capitals > 0.3,
         text.count(b"!") > 0.2 * n,
         repeats > 0.25,
-        len(sample) >= 20 and len(kinds) < 0.35 * len(sample),
-        sum(kinds[mark] for mark in (b"|", b"-", b"*", b">")) > 0.1 * len(sample),
+        n >= 20 and different < 0.35,
+        sum(kinds[mark] for mark in (b"|", b"-", b"*", b">")) > 0.1 * n,
         marks < 0.06 and capitals < 0.1 and repeats < 0.15,
     ]
 
@@ -127,13 +131,32 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(self.weights[bucket] @ x + self.bias, -30, 30))))
 
 
+def _sample(rows: DataFrame, total: int, most: int, most_bytes: int) -> list[bytes]:
+    """Texts of three bytes or more in the order of a hash, within both bounds."""
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
+    near = rows.where((drawn < min(1.0, 2 * most / total) * (1 << 40)) & (F.length("text") > 2))
+    # Only hashes and sizes are ranked; the texts that fit are fetched after.
+    ranked = near.select(drawn.alias("drawn"), F.length("text").alias("size")).orderBy("drawn", "size").limit(most).toPandas()
+    fits = ranked[ranked["size"].cumsum() <= most_bytes]
+    if fits.empty:
+        return []
+    found = near.where(drawn <= int(fits["drawn"].iloc[-1])).select("text").limit(len(fits))
+    return [bytes(r["text"]) for r in found.collect()]
+
+
 def classify(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 4_000, least: float = 0.5
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    sample_docs: int = 4_000,
+    sample_bytes: int = 64 << 20,
+    least: float = 0.5,
 ) -> DataFrame:
     """``doc_id, score, keep``: how likely each document is good, and whether that is ``least`` or more.
 
     All documents count for the accuracy of the heuristics; the scorer is
-    trained on about ``sample_docs`` of them.  A text that is NULL or has under
+    trained on a sample of ``sample_docs`` documents and ``sample_bytes`` at most,
+    chosen by a hash of id and text, so ids may be NULL or shared.  A text that is NULL or has under
     three bytes has score 0.  Repeated rows give repeated results; other
     columns are ignored.
     """
@@ -150,10 +173,10 @@ def classify(
     scorer = None
     total = int(counted["n"].sum())
     if total:
+        # The driver trains on these texts.
         patterns = counted["votes"].to_numpy(np.int64)
         likely = dict(zip(patterns.tolist(), estimate(patterns, counted["n"].to_numpy(np.int64))))
-        chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < min(1.0, sample_docs / total) * 1_000_000
-        sample = [bytes(r["text"]) for r in rows.where(chosen & (F.length("text") > 2)).select("text").collect()]
+        sample = _sample(rows, total, sample_docs, sample_bytes)
         scorer = Scorer.train(sample, np.array([likely[votes(t)] for t in sample]))
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
