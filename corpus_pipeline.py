@@ -19,12 +19,12 @@ from loglens.sources.tables import read_table
 def identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are in no language: those without any letter.
 
-    ``lang`` becomes the predicted language where it was NULL.
+    ``lang`` becomes the predicted language where it was NULL; all other columns stay, whatever their names.
     """
-    found = language.identify(docs, language.learn(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(
-        *[F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else c for c in docs.columns]
-    )
+    rows = docs.select(F.struct("*").alias("doc"))
+    found = language.identify(rows, language.learn(docs), text_col="doc.text").where(F.col("lang_pred") != language.UNKNOWN)
+    doc = F.col("doc")
+    return found.select(*[F.coalesce(doc[c], "lang_pred").alias(c) if c == "lang" else doc[c].alias(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,11 +35,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     the smallest id one is kept.
     """
     # The row numbers are written down, so that all steps see the same ones.
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), "row")
-    groups = simhash.near_duplicates(rows.select(key.alias("key"), "text"), id_col="key", shingle_words=4, max_bits=4)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    texts = rows.select(key.alias("key"), F.col("doc.text").alias("text"))
+    groups = simhash.near_duplicates(texts, id_col="key", shingle_words=4, max_bits=4)
     kept = groups.where("doc_id.row = component_id.row").select("doc_id.row")
-    return rows.join(kept, "row").select(*docs.columns)
+    return rows.join(kept, "row").select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
