@@ -42,9 +42,14 @@ def utf8(text: str) -> Column:
 
 
 def sliced(column: pa.Array, rows: int = 500) -> Iterator:
-    """A column's values as Python objects, few of them at a time."""
+    """A column's values as Python objects, few of them at a time.
+
+    Python workers live on from stage to stage, so what Arrow keeps for later
+    batches, some 50 MB a worker, is given back at the end.
+    """
     for start in range(0, len(column), rows):
         yield from column.slice(start, rows).to_pylist()
+    pa.default_memory_pool().release_unused()
 
 
 def shuffle_partitions(df: DataFrame) -> int:

@@ -190,6 +190,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text_col: str = "text"
             density[rows] = least / [len(t) for t in texts]
             for i, k in zip(rows, bits.argmin(1)):
                 lang[i] = trees.languages[k]
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(
             [pa.array(lang, pa.string()), pa.array(score), pa.array(density, from_pandas=True)],
             ["lang_pred", "score", "bits_per_byte"],
