@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from loglens.llm.common import sliced, small_batches, stored
 
@@ -272,6 +272,9 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     """
     small_batches(docs)
     kept = docs.drop("n_words", "n_removed")
+    # Rows are compared and hashed whole, which Spark does not do with maps; their entries stand in for them.
+    maps = [f.name for f in kept.schema if isinstance(f.dataType, MapType)]
+    kept = kept.withColumns({c: F.map_entries(c) for c in maps})
     text = F.col("row")[text_col]
     doc = F.xxhash64(F.col("row")[id_col], F.coalesce(text, F.lit("")), "row").alias("doc")
     rows = kept.select(F.struct("*").alias("row"))
@@ -308,4 +311,5 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     done = done.withColumn("from", F.explode(F.expr(f"sequence(1, copies, {_COPIES})")))
     done = done.withColumn("copy", F.explode(F.expr(f"sequence(from, least(from + {_COPIES - 1}, copies))")))
     changed = F.coalesce(F.col("left").cast("string"), text).alias(text_col)
-    return done.select(*[changed if c == text_col else F.col("row")[c].alias(c) for c in kept.columns], "n_words", "n_removed")
+    own = {c: F.map_from_entries(F.col("row")[c]) if c in maps else F.col("row")[c] for c in kept.columns}
+    return done.select(*[changed if c == text_col else column.alias(c) for c, column in own.items()], "n_words", "n_removed")
