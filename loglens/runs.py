@@ -18,6 +18,7 @@ from loglens.operators import (
     activity,
     anomalies,
     daily,
+    deliveries,
     distributions,
     entries,
     event_logs,
@@ -560,3 +561,13 @@ def stored_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save fare summaries per day and delivering month, then ask them for every month, quarter and the year."""
     saved = fare_sketches.save_fare_sketches(tables.trips(spark, data_dir), f"{fresh_dir(spark, 'fare_sketches')}/days")
     return fare_sketches.fare_quantiles(spark, saved, fare_sketches.calendar_ranges(2021))
+
+
+# ------------------------------------------------------- deliveries and caching
+
+def log_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_reconciliation(tables.log_lines(spark, data_dir), tables.log_listing(spark, data_dir))
+
+
+def cache_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.cache_efficiency(tables.log_lines(spark, data_dir))
