@@ -1,10 +1,10 @@
 """Packing token sequences into as few training sequences as possible.
 
 Only the number of pieces of each length matters to the plan, and there are at
-most as many lengths as a sequence has tokens.  For the longest piece left,
-the gap it leaves is looked up among the lengths that remain, then among the
-sums of two and of three of them; a combination that fills the gap exactly is
-used as often as its lengths allow.  Where no combination fits, the longest
+most as many lengths as a sequence has tokens.  An index holds the sums of one,
+two and three lengths that remain.  For the longest piece left, the gap it
+leaves is looked up there; a combination that fills the gap exactly is used as
+often as its lengths allow.  Where no combination fits, the longest
 piece that fits goes in and the rest of the gap is looked up again.
 """
 
@@ -55,58 +55,83 @@ def cut(
     return rows.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
-def _exact(left: np.ndarray, gap: int) -> list[int]:
-    """One, two or three remaining pieces whose lengths sum to ``gap``, or none.
+class _Lengths:
+    """How many pieces of each length remain, with an index of the sums they can make.
 
-    Bit x of ``have`` says that length x remains, so shifting its mirror image
-    puts the partner of every length beside it.  A length is used twice or
-    three times only if as many pieces of it remain.
+    ``pairs[s]`` and ``triples[s]`` say how many sets of two and of three
+    different remaining lengths sum to ``s``.  They are kept up to date when a
+    length runs out or comes back, so a gap is looked up, not searched for.
     """
-    if left[gap]:
-        return [gap]
-    top = len(left) - 1
-    have = int.from_bytes(np.packbits(left > 0, bitorder="little"), "little")
-    mirror = int.from_bytes(np.packbits(left[::-1] > 0, bitorder="little"), "little")
-
-    def two(rest: int, used: int = 0) -> list[int]:
-        pairs = have & (mirror >> (top - rest))
-        while pairs:
-            longer = pairs.bit_length() - 1
-            if 2 * longer < rest:
-                break
-            pair = [longer, rest - longer]
-            if all(left[x] >= pair.count(x) + (x == used) for x in pair):
+
+    def __init__(self, counts: dict[int, int], capacity: int) -> None:
+        self.left = np.zeros(capacity + 1, np.int64)
+        self.there, self.pairs, self.triples = (np.zeros(capacity + 1, np.int64) for _ in range(3))
+        for length, n in counts.items():
+            self.give(length, n)
+
+    def give(self, length: int, n: int = 1) -> None:
+        if n and not self.left[length]:
+            rest = len(self.left) - length
+            self.triples[length:] += self.pairs[:rest]
+            self.pairs[length:] += self.there[:rest]
+            self.there[length] = 1
+        self.left[length] += n
+
+    def take(self, length: int, n: int = 1) -> None:
+        self.left[length] -= n
+        if n and not self.left[length]:
+            rest = len(self.left) - length
+            self.there[length] = 0
+            self.pairs[length:] -= self.there[:rest]
+            self.triples[length:] -= self.pairs[:rest]
+
+    def _two(self, total: int, used: int = 0) -> list[int]:
+        """The two lengths that sum to ``total`` with the longest one, besides one piece of length ``used``."""
+        if not self.pairs[total] and (total % 2 or self.left[total // 2] < 2):
+            return []
+        half = -(-total // 2)
+        for longer in (half + np.flatnonzero(self.there[half:total] & self.there[total - half : 0 : -1]))[::-1].tolist():
+            pair = [longer, total - longer]
+            if all(self.left[x] >= pair.count(x) + (x == used) for x in pair):
                 return pair
-            pairs ^= 1 << longer
         return []
 
-    pair = two(gap)
-    if pair:
-        return pair
-    for first in np.flatnonzero(left[:gap])[::-1].tolist():
-        if 3 * first < gap:
-            break
-        pair = two(gap - first, first)
+    def exactly(self, gap: int) -> list[int]:
+        """One, two or three remaining pieces whose lengths sum to ``gap``, or none; longest first."""
+        if self.left[gap]:
+            return [gap]
+        pair = self._two(gap)
         if pair:
-            return [first, *pair]
-    return []
+            return pair
+        twice = np.flatnonzero(self.left[: (gap + 1) // 2] > 1)
+        if not self.triples[gap] and not self.there[gap - 2 * twice].any():
+            return []
+        third = -(-gap // 3)
+        for first in (third + np.flatnonzero(self.there[third:gap]))[::-1].tolist():
+            pair = self._two(gap - first, first)
+            if pair:
+                return [first, *pair]
+        return []
+
+    def longest(self, most: int) -> int:
+        """The longest remaining length up to ``most``; 0 if there is none."""
+        return int(np.flatnonzero(self.there[: most + 1])[-1]) if self.there[: most + 1].any() else 0
 
 
-def _fill(left: np.ndarray, longest: int) -> list[int]:
-    """The lengths that share a sequence with ``longest``, itself first."""
-    left = left.copy()
-    left[longest] -= 1
-    members, gap = [longest], len(left) - 1 - longest
+def _fill(lengths: _Lengths, longest: int) -> list[int]:
+    """The lengths that share a sequence with ``longest``, itself first; ``lengths`` stays as it is."""
+    members, gap = [longest], len(lengths.left) - 1 - longest
+    lengths.take(longest)
     while gap:
-        more = _exact(left, gap)
-        if more:
-            return members + more
-        fits = np.flatnonzero(left[: gap + 1])
-        if not len(fits):
+        more = lengths.exactly(gap) or [lengths.longest(gap)]
+        if not more[0]:
             break
-        members.append(int(fits[-1]))
-        left[fits[-1]] -= 1
-        gap -= members[-1]
+        for x in more:
+            lengths.take(x)
+        members += more
+        gap -= sum(more)
+    for x in members:
+        lengths.give(x)
     return members
 
 
@@ -116,21 +141,18 @@ def plan(counts: dict[int, int], capacity: int) -> pd.DataFrame:
     The pieces of a length are numbered from 0; from number ``first`` up to the
     next row's, they go to consecutive sequences from ``sequence`` on, at ``offset``.
     """
-    left = np.zeros(capacity + 1, np.int64)
-    for length, n in counts.items():
-        left[length] = n
-    total = left.copy()
+    lengths = _Lengths(counts, capacity)
+    total = lengths.left.copy()
     rows, sequence = [], 0
-    for longest in range(capacity, 0, -1):
-        while left[longest]:
-            members = _fill(left, longest)
-            times = min(int(left[x]) // n for x, n in Counter(members).items())
-            offset = 0
-            for x in members:
-                rows.append((x, int(total[x] - left[x]), sequence, offset))
-                left[x] -= times
-                offset += x
-            sequence += times
+    while longest := lengths.longest(capacity):
+        members = _fill(lengths, longest)
+        times = min(int(lengths.left[x]) // n for x, n in Counter(members).items())
+        offset = 0
+        for x in members:
+            rows.append((x, int(total[x] - lengths.left[x]), sequence, offset))
+            lengths.take(x, times)
+            offset += x
+        sequence += times
     return pd.DataFrame(rows, columns=["length", "first", "sequence", "offset"]).sort_values(["length", "first"])
 
 
