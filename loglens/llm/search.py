@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BINS = 4096
-_OWN = np.iinfo(np.int64).min + 1  # the lowest score; the number below it would stay the lowest when negated
+_OWN = np.iinfo(np.int64).min + 1  # below every score
 _QUERIES, _CANDIDATES = 1024, 8192  # rows in a block, about
 
 
@@ -86,14 +86,20 @@ def _selected(vectors: DataFrame, queries: Column, k: int, id_col: str, vector_c
     while True:
 
         def count(q: pa.Table, c: pa.Table, step: int = step) -> pa.Table:
-            scores = _scores(q, c)
-            most = min(k, scores.shape[1])
-            best = -np.partition(-scores, most - 1, axis=1)[:, :most]  # lower ones cannot be among the k highest
-            bins = (best - q.column("low").to_numpy()[:, None]) // step
-            here, _ = np.nonzero((bins >= 0) & (bins < _BINS) & (best > _OWN))
-            inside = bins[(bins >= 0) & (bins < _BINS) & (best > _OWN)]
-            pairs, n = np.unique(np.stack([here, inside]), axis=1, return_counts=True)
-            return pa.table({"id": q.column("id").to_numpy()[pairs[0]], "bin": pairs[1], "n": n})
+            scores, low = _scores(q, c), q.column("low").to_numpy()
+            found = []
+            for part in range(0, len(q), 128):
+                here = scores[part : part + 128]
+                bins = (here - low[part : part + 128, None]) // step
+                inside = (here > _OWN) & (bins >= 0) & (bins < _BINS)
+                row = np.broadcast_to(np.arange(len(here))[:, None], here.shape)[inside]
+                n = np.bincount(row * _BINS + bins[inside], minlength=len(here) * _BINS).reshape(len(here), _BINS)
+                # Bins below one at which this block alone has k scores cannot hold the k-th of all blocks.
+                higher = n[:, ::-1].cumsum(axis=1)[:, ::-1] - n
+                at, bin_ = np.nonzero((n > 0) & (higher < k))
+                found.append((at + part, bin_, n[at, bin_]))
+            at, bin_, n = (np.concatenate(x) for x in zip(*found))
+            return pa.table({"id": q.column("id").to_numpy()[at], "bin": bin_, "n": n})
 
         histogram = over_blocks(asking, count, "id long, bin long, n long").groupBy("id", "bin").agg(F.sum("n").alias("n"))
         down_to = Window.partitionBy("id").orderBy(F.desc("bin"))
