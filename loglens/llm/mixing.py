@@ -26,7 +26,7 @@ from loglens.llm.common import stored
 
 _BITS = 10  # hash bits decided by each histogram
 _LEVELS = 4
-_BLOCKS = 1 << _BITS
+_PARTS = 1 << _BITS
 _RANGE = 1 << _BITS * _LEVELS
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -66,14 +66,19 @@ def deal(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarra
 
 @dataclass(frozen=True)
 class Mix:
-    """What to mix: columns, source weights, the most a document may repeat, and output shards."""
+    """What to mix: columns, source weights, the most a document may repeat, and the words in an output shard.
+
+    The number of shards grows with the words, and every source is cut into
+    at least sixteen blocks a shard.  The default makes shards of about 25 MB;
+    take larger ones for inputs of many terabytes.
+    """
 
     id_col: str = "doc_id"
     text_col: str = "text"
     source_col: str = "source"
     weights: tuple[float, ...] = (1, 2, 3)
     max_repeats: int = 3
-    shards: int = 64
+    shard_words: int = 4_000_000
     seed: int = 1
 
     def place(self) -> Column:
@@ -86,12 +91,22 @@ def _copies() -> Column:
     return F.col("repeats") + (F.col("place") < F.col("up_to")).cast("int")
 
 
-def _plan(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
-    """``doc_id, source, size, place`` of all documents, and a row for each source.
+@dataclass(frozen=True)
+class Plan:
+    """What a mix takes: ``doc_id, source, size, place`` of all documents, and a row for each source.
 
     A source's row says how often all its documents are taken, up to which
     place they are taken once more, and the output shard of every block.
     """
+
+    sized: DataFrame
+    sources: DataFrame
+    shards: int
+    block_bits: int  # a source has two to this power of blocks
+
+
+def planned(docs: DataFrame, mix: Mix = Mix()) -> Plan:
+    """The plan of a mix, for ``taken`` and ``mixed`` to share."""
     spark = docs.sparkSession
     sized = stored(
         docs.select(
@@ -116,11 +131,11 @@ def _plan(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
             sized.join(stretch, F.col("source").eqNullSafe(F.col("of")))
             .where("place >= up_to")
             .select("source", "size", F.shiftright(F.col("place") - F.col("up_to"), _BITS * level).alias("part"))
-            .where(F.col("part") < _BLOCKS)
+            .where(F.col("part") < _PARTS)
             .groupBy("source", "part")
             .agg(F.sum("size").alias("words"))
         )
-        words = {s: np.zeros(_BLOCKS, np.int64) for s in sizes}
+        words = {s: np.zeros(_PARTS, np.int64) for s in sizes}
         for r in parts.collect():
             words[r["source"]][r["part"]] = r["words"]
         for s, own in words.items():
@@ -128,23 +143,24 @@ def _plan(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
             whole = int(np.searchsorted(sums, missing[s], side="right"))
             if whole:
                 missing[s] -= float(sums[whole - 1])
-            if level == 0 and whole < _BLOCKS and missing[s] * 2 > own[whole]:
+            if level == 0 and whole < _PARTS and missing[s] * 2 > own[whole]:
                 whole += 1  # one document more comes nearer to the target
             up_to[s] = min(_RANGE, up_to[s] + (whole << _BITS * level))
     order = list(sizes)
-    blocks = [repeats[s] * _BLOCKS + -(-up_to[s] * _BLOCKS // _RANGE) for s in order]
+    shards = max(1, -(-sum(sizes.values()) // mix.shard_words))
+    bits = max(_BITS, (16 * shards - 1).bit_length())
+    blocks = [(repeats[s] << bits) + -(-(up_to[s] << bits) // _RANGE) for s in order]
     rng = np.random.default_rng(mix.seed)
-    dealt = deal(np.array(blocks, np.int64), mix.shards, rng)
+    dealt = deal(np.array(blocks, np.int64), shards, rng)
     rows = [
-        (s, sizes[s], target[s], repeats[s], up_to[s], rng.permutation(np.repeat(np.arange(mix.shards), n)).tolist())
+        (s, sizes[s], target[s], repeats[s], up_to[s], rng.permutation(np.repeat(np.arange(shards), n)).tolist())
         for s, n in zip(order, dealt.T)
     ]
-    return sized, spark.createDataFrame(
-        rows, "of string, source_size long, target double, repeats int, up_to long, shards array<int>"
-    )
+    schema = "of string, source_size long, target double, repeats int, up_to long, shards array<int>"
+    return Plan(sized, spark.createDataFrame(rows, schema), shards, bits)
 
 
-def taken(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
+def taken(docs: DataFrame, mix: Mix = Mix(), plan: Plan | None = None) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies``: how often the mix takes each document.
 
     Sizes are words; NULL and empty texts have size 0.  A NULL source is a
@@ -152,30 +168,30 @@ def taken(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     empty table gives an empty result.  The driver holds one row and a list of
     blocks for each source, so sources must be countable there.
     """
-    sized, sources = _plan(docs, mix)
-    return sized.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
+    plan = plan or planned(docs, mix)
+    return plan.sized.join(plan.sources.drop("shards"), F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "source", "size", "source_size", "target", _copies().alias("copies")
     )
 
 
-def mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
+def mixed(docs: DataFrame, mix: Mix = Mix(), plan: Plan | None = None) -> DataFrame:
     """The mix itself: whole rows of ``docs``, each as often as ``taken`` says.
 
-    Rows come by output shard, in random order within it.
+    Every output shard is a partition of its own, in random order.
     """
-    _, sources = _plan(docs, mix)
-    block = F.floor(F.col("place") * _BLOCKS / _RANGE).cast("int")
+    plan = plan or planned(docs, mix)
+    block = F.shiftright("place", _BITS * _LEVELS - plan.block_bits).cast("int")
     copies = F.when(
         _copies() > 0,
-        F.transform(F.sequence(F.lit(0), _copies() - 1), lambda r: F.get(F.col("shards"), r * _BLOCKS + block)),
+        F.transform(F.sequence(F.lit(0), _copies() - 1), lambda r: F.get(F.col("shards"), r * (1 << plan.block_bits) + block)),
     )
     rows = docs.select(
         F.struct("*").alias("doc"), F.col(mix.source_col).cast("string").alias("source"), mix.place().alias("place")
     )
     return (
-        rows.join(sources, F.col("source").eqNullSafe(F.col("of")))
+        rows.join(plan.sources, F.col("source").eqNullSafe(F.col("of")))
         .select("doc", "place", F.posexplode(copies).alias("round", "shard"))
-        .repartition(mix.shards, "shard")
-        .sortWithinPartitions("shard", F.xxhash64("round", "place"))
+        .repartitionById(plan.shards, F.col("shard"))
+        .sortWithinPartitions(F.xxhash64("round", "place"))
         .select("doc.*")
     )

@@ -54,7 +54,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document are in the mix of sources, counted in the mix itself."""
     docs = read_table(spark, data_dir, "documents")
-    mix = stored(mixing.mixed(docs), "mix")
+    plan = mixing.planned(docs)
+    mix = stored(mixing.mixed(docs, plan=plan), "mix")
     # Documents of one source that share an id are taken equally often.
     copies = (
         mix.select("doc_id", "source", F.lit(1).alias("drawn"), F.lit(0).alias("given"))
@@ -63,7 +64,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("sum(drawn) div sum(given)").alias("times"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of"))
-    return mixing.taken(docs).join(copies, same).select(
+    return mixing.taken(docs, plan=plan).join(copies, same).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken")
     )
 

@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loglens.llm import language, mixing, packing, passages, queries, tokens
@@ -105,12 +106,12 @@ def test_gaps_are_filled_with_pieces_that_remain():
     assert packing.plan({60: 1, 20: 1, 18: 1, 15: 1, 12: 1, 10: 1}, 100).query("sequence == 0")["length"].sum() == 100
     rng = random.Random(3)
     for _ in range(300):
-        left = np.zeros(41, np.int64)
-        for x in rng.choices(range(1, 30), k=rng.randrange(1, 8)):
-            left[x] += 1
-        pieces = [x for x, n in enumerate(left) for _ in range(n)]
+        pieces = rng.choices(range(1, 30), k=rng.randrange(1, 8))
+        lengths = packing._Lengths(Counter(pieces + [7, 9, 9]), 40)
+        for x in (9, 7, 9):  # lengths that come and go leave no trace in the index
+            lengths.take(x)
         gap = rng.randrange(1, 41)
-        found = packing._exact(left, gap)
+        found = lengths.exactly(gap)
         possible = any(sum(c) == gap for k in (1, 2, 3) for c in combinations(pieces, k))
         assert bool(found) == possible and not Counter(found) - Counter(pieces) and sum(found) in (0, gap)
 
@@ -157,12 +158,25 @@ def test_words_taken_are_those_in_the_mix(spark, monkeypatch):
     expected = sorted((r.doc_id or -1, r.size, r.size * r.copies) for r in mixing.taken(docs).collect())
     assert sorted((r.doc_id or -1, r.size, r.taken) for r in queries.source_mix(spark, "").collect()) == expected
     whole = mixing.mixed
-    monkeypatch.setattr(mixing, "mixed", lambda docs: whole(docs).where("source = 's1'"))
+    monkeypatch.setattr(mixing, "mixed", lambda docs, **plan: whole(docs, **plan).where("source = 's1'"))
     found = queries.source_mix(spark, "").collect()
     assert len(found) == len(rows)
     assert sum(r.taken for r in found) == sum(len(r.text.split()) for r in mixing.mixed(docs).collect())
 
 
+def test_shards_grow_with_the_words(spark):
+    docs = spark.createDataFrame(_rows(["w " * (1 + i % 30) for i in range(3000)]), SCHEMA)
+    words = 100 * sum(range(1, 31))
+    for shard_words in (500, 5000, 10**9):
+        mix = mixing.Mix(shard_words=shard_words)
+        out = mixing.mixed(docs, mix).select(F.spark_partition_id().alias("shard"), F.size(F.split("text", " ")).alias("n"))
+        shards = [r.n for r in out.groupBy("shard").agg(F.sum("n").alias("n")).collect()]
+        assert len(shards) == -(-words // shard_words)
+        assert max(shards) < 3 * words / len(shards)  # each is near its share
+        copies = sum(r.copies for r in mixing.taken(docs, mix).collect())
+        assert copies == out.count()
+
+
 def test_splitting_tree_keeps_every_quota():
     quotas = np.array([1000, 7, 0, 501])
     dealt = mixing.deal(quotas, 7, np.random.default_rng(1))
