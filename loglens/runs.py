@@ -19,16 +19,20 @@ from loglens.operators import (
     anomalies,
     daily,
     deliveries,
+    demand,
     distributions,
     entries,
     event_logs,
     events,
     graph,
+    input_reads,
+    job_runs,
     levels,
     models,
     parsing,
     release,
     reports,
+    triage,
     trips,
     usage,
 )
@@ -543,6 +547,30 @@ def errors_by_running_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_logs.errors_by_running_stage(parsed, event_logs.stage_runs(tables.event_lines(spark, data_dir)))
 
 
+def straggler_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return job_runs.straggler_causes(event_log_ingest(spark, data_dir))
+
+
+def recurring_job_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.event_lines(spark, data_dir)
+    return job_runs.recurring_job_slowdowns(lines, event_logs.task_ends(lines))
+
+
+def core_hours_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.event_lines(spark, data_dir)
+    return job_runs.core_hours_by_user(lines, event_logs.task_ends(lines))
+
+
+# ------------------------------------------------------ errors and repeated reads
+
+def application_error_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return triage.application_error_triage(tables.log_lines(spark, data_dir), application_outcomes(spark, data_dir))
+
+
+def input_reread_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return input_reads.input_reread_volume(tables.log_lines(spark, data_dir))
+
+
 # -------------------------------------------------------- sharing and anomalies
 
 def anonymized_log_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -555,6 +583,10 @@ def container_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.container_anomalies(tables.log_lines(spark, data_dir))
 
 
+def borough_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.borough_demand_forecast(tables.trips(spark, data_dir), tables.zones(spark, data_dir))
+
+
 # ------------------------------------------------------------- saved summaries
 
 def stored_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
