@@ -10,6 +10,7 @@ vectors, so neighbours are counted exactly without a list of all pairs.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,38 +23,70 @@ from loglens.llm.common import local_components
 from loglens.operators.graph import connected_components
 from loglens.session import ensure_checkpoint_dir
 
-_LEAF = 400  # vectors in a leaf, about
-_BLOCK = 2000  # vectors compared in one task, about
+_PLACES = "array<struct<leaf: long, rows: long, unfinished: boolean>>"
+_LEAST_SAMPLE = 32  # fewer vectors tell too little about where to split
 
 
 @dataclass
 class Node:
-    """A split with two sides, or a leaf with its number and the blocks its vectors are dealt to."""
+    """A split with two sides, or a leaf with its number and about how many vectors it holds."""
 
     direction: np.ndarray | None = None
     middle: float = 0.0
     sides: tuple[Node, Node] | None = None
     leaf: int = 0
-    blocks: int = 1
+    rows: int = 0
+    unfinished: bool = False
 
 
-def grow(sample: np.ndarray, scale: float, margin: float, rng: np.random.Generator, leaves: list[Node]) -> Node:
-    """A tree over unit vectors; each stands for ``scale`` vectors of the whole.
+def _number(rng: np.random.Generator) -> int:
+    """A leaf's number.  Should two leaves ever draw the same one, they are compared together."""
+    return int(rng.integers(1, 1 << 62))
 
-    A node stays a leaf if most of its vectors lie so close to the split that
-    they would go to both sides: no split can part a dense cluster without
-    losing pairs.  Such a leaf may be large and is compared in blocks.
-    """
-    if len(sample) * scale > _LEAF and len(sample) > 8:
-        direction = rng.normal(size=sample.shape[1])
-        direction /= np.linalg.norm(direction)
-        at = sample @ direction
-        middle = float(np.median(at))
-        left, right = sample[at <= middle + margin], sample[at >= middle - margin]
-        if max(len(left), len(right)) <= 0.8 * len(sample):
-            return Node(direction, middle, (grow(left, scale, margin, rng, leaves), grow(right, scale, margin, rng, leaves)))
-    leaves.append(Node(leaf=len(leaves), blocks=max(1, round(len(sample) * scale / _BLOCK))))
-    return leaves[-1]
+
+@dataclass
+class Shape:
+    """How trees are built: vectors in a leaf and in a block, and the greatest distance of a link."""
+
+    leaf_rows: int
+    block_rows: int
+    least: float
+
+    def margin(self, dims: int) -> float:
+        """How near to a split vectors go to both sides.
+
+        Along a random direction, vectors as far apart as a link allows differ
+        by about twice this much.  Of such pairs a split parts one in forty, so
+        a tree may part some, but hardly ever all trees the same one.
+        """
+        return np.sqrt((2 - 2 * self.least) / dims) / 2
+
+    def grow(self, sample: np.ndarray, scale: float, rng: np.random.Generator) -> Node:
+        """A tree over unit vectors; each stands for ``scale`` vectors of the whole.
+
+        A node stays a leaf if so many of its vectors would go to both sides
+        that the halves take more comparisons than the whole: no split can part
+        a dense cluster without losing pairs.  Such a leaf may be large and is
+        compared in blocks.  A large leaf with too small a sample is
+        unfinished: it is split again from a sample of its own.
+        """
+        rows = round(len(sample) * scale)
+        if rows > self.leaf_rows and len(sample) > _LEAST_SAMPLE:
+            direction = rng.normal(size=sample.shape[1])
+            direction /= np.linalg.norm(direction)
+            at = sample @ direction
+            middle, margin = float(np.median(at)), self.margin(sample.shape[1])
+            left, right = sample[at <= middle + margin], sample[at >= middle - margin]
+            if max(len(left), len(right)) <= 0.7 * len(sample):
+                return Node(direction, middle, (self.grow(left, scale, rng), self.grow(right, scale, rng)))
+            return Node(leaf=_number(rng), rows=rows)
+        return Node(leaf=_number(rng), rows=rows, unfinished=rows > self.block_rows)
+
+
+def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    points = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    points = points.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
 def _reach(node: Node, vectors: np.ndarray, rows: np.ndarray, margin: float) -> Iterator[tuple[np.ndarray, Node]]:
@@ -66,6 +99,63 @@ def _reach(node: Node, vectors: np.ndarray, rows: np.ndarray, margin: float) ->
     yield from _reach(node.sides[1], vectors, rows[at >= node.middle - margin], margin)
 
 
+def _places(points: np.ndarray, trees: list[Node], margin: float) -> pa.ListArray:
+    """For every vector its leaves in all ``trees``."""
+    found = [x for root in trees for x in _reach(root, points, np.arange(len(points)), margin)]
+    at = np.concatenate([inside for inside, _ in found])
+    order = np.argsort(at, kind="stable")
+    node = np.repeat(np.arange(len(found)), [len(inside) for inside, _ in found])[order]
+    columns = [np.array([getattr(leaf, name) for _, leaf in found])[node] for name in ("leaf", "rows", "unfinished")]
+    starts = np.searchsorted(at[order], np.arange(len(points) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(map(pa.array, columns), ["leaf", "rows", "unfinished"]))
+
+
+def _split_further(placed: DataFrame, shape: Shape, sample_rows: int, seed: int) -> tuple[DataFrame, bool]:
+    """Split every unfinished leaf by a tree from a sample of its own; also tells whether unfinished ones are left."""
+
+    def grown(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
+        leaf, rows = (k.as_py() for k in key)
+        root = shape.grow(_unit(sample.column("vector")), rows / len(sample), np.random.default_rng([seed, leaf]))
+        if root.sides is None:  # more samples would not help either
+            root.unfinished = False
+        return pa.table({"leaf": [leaf], "rows": [rows], "tree": [pickle.dumps(root)], "unfinished": [_any_unfinished(root)]})
+
+    def split(members: pa.Table, tree: pa.Table) -> pa.Table:
+        if not len(members):
+            return pa.table({"key": pa.array([], pa.int64()), "places": _places(np.zeros((0, 1)), [Node()], 0.0)})
+        points = _unit(members.column("vector"))
+        # Hardly possible, but a leaf without a sample stays as it is.
+        first = {name: members.column(name)[0].as_py() for name in ("leaf", "rows")}
+        root = pickle.loads(tree.column("tree")[0].as_py()) if len(tree) else Node(**first)
+        return pa.table({"key": members.column("key"), "places": _places(points, [root], shape.margin(points.shape[1]))})
+
+    open_leaves = placed.select("key", "vector", F.explode(F.filter("places", lambda p: p["unfinished"])).alias("at")).select(
+        "key", "vector", "at.leaf", "at.rows"
+    )
+    trees = (
+        open_leaves.where(F.pmod(F.xxhash64("key", "leaf"), "rows") < sample_rows)
+        .groupBy("leaf", "rows").applyInArrow(grown, "leaf long, rows long, tree binary, unfinished boolean")
+        .checkpoint()
+    )
+    parts = F.expr(f"rows div {5 * shape.block_rows} + 1")  # a large leaf is split by several tasks
+    found = (
+        open_leaves.withColumn("part", F.pmod("key", parts)).groupBy("leaf", "part")
+        .cogroup(trees.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).groupBy("leaf", "part"))
+        .applyInArrow(split, f"key long, places {_PLACES}")
+        .groupBy("key").agg(F.flatten(F.collect_list("places")).alias("further"))
+    )
+    finished = F.filter("places", lambda p: ~p["unfinished"])
+    placed = placed.join(found, "key", "left").select(
+        "kind", "vector", "key", "copies",
+        F.when(F.col("further").isNull(), finished).otherwise(F.concat(finished, "further")).alias("places"),
+    )
+    return placed.checkpoint(), not trees.where("unfinished").isEmpty()
+
+
+def _any_unfinished(node: Node) -> bool:
+    return node.unfinished or (node.sides is not None and any(map(_any_unfinished, node.sides)))
+
+
 def _earlier(leaves: pa.ListArray, leaf: int) -> np.ndarray:
     """For every row the leaves before ``leaf`` that it is in, as bits."""
     row, number = np.repeat(np.arange(len(leaves)), leaves.value_lengths()), leaves.flatten().to_numpy()
@@ -98,6 +188,7 @@ def _linked(
 def near_duplicates(
     vectors: DataFrame, least: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
     label_col: str = "label", trees: int = 6, sample_rows: int = 20_000, seed: int = 1,
+    leaf_rows: int = 400, block_rows: int = 2000,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: one row per vector.
 
@@ -106,8 +197,13 @@ def near_duplicates(
     copies included; ``component_id`` is the smallest id reachable; ``kept``
     marks the row that has it.  Vectors that are NULL, zero, of NULL label or
     with a NULL or non-finite component link with nothing, nor do vectors of
-    different length.  Trees are grown from about ``sample_rows`` vectors; all
-    vectors are placed in them.  Other columns are ignored.
+    different length.  Other columns are ignored.
+
+    Trees are grown from about ``sample_rows`` vectors; all vectors are placed
+    in them.  Leaves that are still large are split again, each from as large a
+    sample of its own, until they hold about ``leaf_rows``, so the work for a
+    vector hardly grows with the table.  A task compares about ``block_rows``
+    vectors with as many others.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -122,43 +218,37 @@ def near_duplicates(
     texts = rows.where("vector IS NOT NULL").groupBy("kind", "vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")
     ).withColumn("key", F.monotonically_increasing_id()).checkpoint()
-    sizes = {r["kind"]: r["count"] for r in texts.groupBy("kind").count().collect()}
-    share = min(1.0, sample_rows / max(1, sum(sizes.values())))
-    sample = texts.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share * 1_000_000).select("kind", "vector").toPandas()
-    rng, leaves, roots = np.random.default_rng(seed), [], {}
+    shape = Shape(leaf_rows, block_rows, least)
+    # Labels with few vectors need no tree.
+    sizes = {r["kind"]: r["count"] for r in texts.groupBy("kind").count().where(F.col("count") > leaf_rows).collect()}
+    share = F.lit(sample_rows / max(1, sum(sizes.values())) * 1_000_000)
+    sample = texts.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share).select("kind", "vector").toPandas()
+    rng, forests = np.random.default_rng(seed), {}
     for kind in sorted(sizes):
         own = sample.loc[sample["kind"] == kind, "vector"]
         points = np.stack(own.to_list()) if len(own) else np.zeros((0, 1))
         points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
-        # Along a random direction, vectors as far apart as a link allows differ by about twice this much.  Of such
-        # pairs a split parts one in forty, so a tree may part some, but hardly ever all trees the same one.
-        margin = np.sqrt((2 - 2 * least) / points.shape[1]) / 2
-        roots[kind] = margin, [grow(points, sizes[kind] / max(1, len(points)), margin, rng, leaves) for _ in range(trees)]
-    shared = spark.sparkContext.broadcast(roots)
+        if len(own) > _LEAST_SAMPLE:
+            grown = [shape.grow(points, sizes[kind] / len(own), rng) for _ in range(trees)]
+        else:
+            grown = [Node(leaf=_number(rng), rows=sizes[kind], unfinished=sizes[kind] > block_rows) for _ in range(trees)]
+        # A tree that is one finished leaf keeps all pairs together, so no other is needed.
+        forests[kind] = next(([root] for root in grown if root.sides is None and not root.unfinished), grown)
+    shared = spark.sparkContext.broadcast(forests)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kinds, keys = np.array(batch.column(0).to_pylist(), object), batch.column(2).to_numpy()
+            kinds = np.array(batch.column(0).to_pylist(), object)
+            order, places = [], []
             for kind in sorted(set(kinds)):
-                margin, forest = shared.value[kind]
                 of = np.flatnonzero(kinds == kind)
-                points = batch.column(1).take(pa.array(of)).flatten().to_numpy().reshape(len(of), -1)
-                points = points / np.linalg.norm(points, axis=1, keepdims=True)
-                member: list[list[int]] = [[] for _ in of]
-                cells = []  # position, leaf, side, and the two sides that the cell compares
-                for root in forest:
-                    for inside, node in _reach(root, points, np.arange(len(of)), margin):
-                        for i in inside.tolist():
-                            member[i].append(node.leaf)
-                        side = keys[of[inside]] % node.blocks
-                        for other in range(node.blocks):
-                            cells.append((inside, np.full(len(side), node.leaf), side, np.minimum(side, other), np.maximum(side, other)))
-                at, leaf, side, one, other = (np.concatenate(x) for x in zip(*cells))
-                numbers = pa.array([sorted(m) for m in member], pa.list_(pa.int64())).take(pa.array(at))
-                whole = batch.take(pa.array(of[at]))
+                points = _unit(batch.column(1).take(pa.array(of)))
+                order.append(of)
+                places.append(_places(points, shared.value.get(kind, [Node(rows=1)]), shape.margin(points.shape[1])))
+            if order:
+                back = pa.array(np.argsort(np.concatenate(order)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaf), pa.array(one), pa.array(other), pa.array(side), numbers, *whole.columns[1:]],
-                    ["leaf", "one", "other", "side", "leaves", "vector", "key", "copies"],
+                    [*batch.columns, pa.concat_arrays(places).take(back)], ["kind", "vector", "key", "copies", "places"]
                 )
 
     def compare(cell: pa.Table) -> pa.Table:
@@ -175,10 +265,23 @@ def near_duplicates(
         seen = (links > 0) | linked
         return pa.table({"key": key[seen], "links": links[seen], "root": key[root[seen]]})
 
+    placed = texts.select("kind", "vector", "key", "copies").mapInArrow(
+        place, f"kind string, vector array<double>, key long, copies long, places {_PLACES}"
+    )
+    unfinished = any(_any_unfinished(root) for forest in forests.values() for root in forest)
+    while unfinished:
+        placed, unfinished = _split_further(placed, shape, sample_rows, seed)
+    # The vectors of a large leaf are dealt to blocks, and every two blocks are compared in a cell of their own.
+    blocks = F.greatest(F.lit(1), F.round(F.col("at.rows") / block_rows)).cast("long")
     found = (
-        texts.select("kind", "vector", "key", "copies")
-        .mapInArrow(place, "leaf long, one long, other long, side long, leaves array<long>, vector array<double>, key long, copies long")
-        .groupBy("leaf", "one", "other")
+        placed.select("*", F.explode("places").alias("at"))
+        .withColumn("side", F.pmod("key", blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select(
+            "kind", "at.leaf", F.least("side", "other").alias("one"), F.greatest("side", "other").alias("other"), "side",
+            F.col("places.leaf").alias("leaves"), "vector", "key", "copies",
+        )
+        .groupBy("kind", "leaf", "one", "other")
         .applyInArrow(compare, "key long, links long, root long")
         .checkpoint()
     )

@@ -48,6 +48,23 @@ def test_links_match_all_pairs(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_links_in_trees_many_splits_deep(spark):
+    """Leaves are split from new samples twice; hardly any link just above the limit is lost."""
+    rng = np.random.default_rng(4)
+    one = rng.normal(size=(3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    apart = rng.normal(size=one.shape)
+    apart -= (apart * one).sum(1, keepdims=True) * one
+    apart /= np.linalg.norm(apart, axis=1, keepdims=True)
+    two = 0.935 * one + np.sqrt(1 - 0.935**2) * apart
+    rows = [(i, v.tolist(), 1, None) for i, v in enumerate(np.concatenate([one, two]))]
+    found = forest.near_duplicates(
+        spark.createDataFrame(rows, VECTORS), sample_rows=300, leaf_rows=20, block_rows=40
+    ).collect()
+    assert len(found) == 6000 and all(r.n_links <= 1 and r.component_id in (r.vec_id, r.vec_id - 3000) for r in found)
+    assert sum(r.n_links for r in found) >= 0.99 * 6000
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], VECTORS)
     assert forest.near_duplicates(empty).collect() == []
