@@ -22,9 +22,9 @@ from loglens.operators.ranking import global_rank
 def hourly_level_counts(lines: DataFrame) -> DataFrame:
     """``cluster_id, hour_start, log_level, lines`` over timed lines."""
     per_file = (
-        lines.select(
+        lines.withColumn("log_time", logs.log_time("value")).select(
             "file_path",
-            hour_start(logs.log_time("value")).alias("hour_start"),
+            hour_start("log_time").alias("hour_start"),
             logs.log_level("value").alias("log_level"),
         )
         .groupBy("file_path", "hour_start", "log_level")
@@ -71,9 +71,9 @@ def error_spike_hours(lines: DataFrame, sigmas: float = 3.0) -> DataFrame:
     without errors as 0; the hour grid per cluster is bounded by its time span.
     """
     per_file = (
-        lines.select(
+        lines.withColumn("log_time", logs.log_time("value")).select(
             "file_path",
-            hour_start(logs.log_time("value")).alias("hour_start"),
+            hour_start("log_time").alias("hour_start"),
             (logs.log_level("value") == "ERROR").alias("is_error"),
         )
         .groupBy("file_path", "hour_start")

@@ -203,13 +203,14 @@ def containers_per_host(lines: DataFrame) -> DataFrame:
 
 def host_mentions(lines: DataFrame) -> DataFrame:
     """``file_path, host`` from container launch and task start lines (host in lower case)."""
-    launch = lines.where(F.col("value").contains("Launching container")).where(
-        F.col("value").rlike(LAUNCH_HOST)
-    ).select("file_path", F.lower(_group(LAUNCH_HOST, 2, None)).alias("host"))
-    start = lines.where(F.col("value").contains("Starting task")).where(
-        F.col("value").rlike(STARTING_TASK_HOST)
-    ).select("file_path", F.lower(_group(STARTING_TASK_HOST, 6, None)).alias("host"))
-    return launch.unionByName(start)
+    value = F.col("value")
+    launch, start = value.contains("Launching container"), value.contains("Starting task")
+    hosts = F.array(
+        F.when(launch & value.rlike(LAUNCH_HOST), F.lower(_group(LAUNCH_HOST, 2, None))),
+        F.when(start & value.rlike(STARTING_TASK_HOST), F.lower(_group(STARTING_TASK_HOST, 6, None))),
+    )
+    # One pass over the log; a line that is of both kinds counts twice.
+    return lines.where(launch | start).select("file_path", F.explode(F.array_compact(hosts)).alias("host"))
 
 
 def approx_distinct_hosts_per_cluster(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -94,12 +94,12 @@ def daily_trip_summary_job(
     the daily table (checkpointed, so it is not recomputed from the trips).
     """
     ensure_checkpoint_dir(spark)
-    counts = daily.row_counts(trips, year=year).checkpoint()
     per_day = daily.daily_trip_metrics(trips, year=year, accuracy=accuracy).checkpoint()
     write_single_csv(per_day, f"{out_dir}/daily_averages.csv",
                      order=[F.col(c).desc() for c in daily.DAY_KEYS])
     totals = daily.period_totals(per_day)
-    lines = _summary_lines(counts, totals, year)
+    # Counting all rows reads no column; those of the year are the trips of its days.
+    lines = _summary_lines(trips.agg(F.count(F.lit(1)).alias("total_rows")), totals, year)
     write_lines(lines, f"{out_dir}/summary.txt")
     return daily.latest_first(per_day)
 
@@ -109,7 +109,7 @@ def _summary_lines(counts: DataFrame, totals: DataFrame, year: int) -> DataFrame
     both = counts.withColumn(k, F.lit(1)).join(F.broadcast(totals.withColumn(k, F.lit(1))), k)
     items = [
         F.format_string("Total rows read: %d", "total_rows"),
-        F.format_string(f"Rows with pickup in {year}: %d", "year_rows"),
+        F.format_string(f"Rows with pickup in {year}: %d", "total_trips"),
         F.format_string("Days with data: %d", "days"),
         F.concat(F.lit("Date range: "), F.coalesce(F.col("first_date").cast("string"), F.lit("none")),
                  F.lit(" to "), F.coalesce(F.col("last_date").cast("string"), F.lit("none"))),

@@ -282,24 +282,32 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.duration_histogram(application_duration(spark, data_dir))
 
 
+def _kept_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline, one row per application, stored so that later steps do not read the log again."""
+    ensure_checkpoint_dir(spark)
+    return application_timeline(spark, data_dir).checkpoint()
+
+
 def duration_kde(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.duration_kde(application_duration(spark, data_dir))
+    return distributions.duration_kde(usage.application_duration(_kept_timeline(spark, data_dir)))
 
 
 def busiest_cluster_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    timeline = application_timeline(spark, data_dir)
+    timeline = _kept_timeline(spark, data_dir)
     return distributions.busiest_cluster_durations(
         usage.application_duration(timeline), usage.cluster_summary(timeline)
     )
 
 
 def level_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = tables.log_lines(spark, data_dir)
-    return reports.level_report(levels.level_totals(lines), levels.level_percentages(lines))
+    ensure_checkpoint_dir(spark)
+    # A handful of rows feeds both halves of the report, so the log is read once.
+    counts = levels.level_counts(tables.log_lines(spark, data_dir), keep_unlevelled=True).checkpoint()
+    return reports.level_report(levels.totals_from_counts(counts), levels.percentages_from_counts(counts))
 
 
 def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    timeline = application_timeline(spark, data_dir)
+    timeline = _kept_timeline(spark, data_dir)
     return reports.usage_report(usage.usage_totals(timeline), usage.cluster_summary(timeline))
 
 

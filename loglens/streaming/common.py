@@ -60,10 +60,15 @@ def upsert_replace(table: VersionedTable, changes: DataFrame, keys: Sequence[str
     """Replace the rows of ``keys`` present in ``changes``; insert the others."""
     current = table.latest()
     if current is None:
-        merged = changes
-    else:
+        table.write(changes, version=version)
+        return
+    # Used twice below; without this the micro-batch and its state would be worked out twice.
+    changes = changes.persist()
+    try:
         merged = current.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
-    table.write(merged, version=version)
+        table.write(merged, version=version)
+    finally:
+        changes.unpersist()
 
 
 def publish_each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
