@@ -9,28 +9,42 @@ aggregation collapses them) and the path is parsed once per file afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import logs
-from loglens.functions.time import hour_start, seconds_between
+from loglens.functions.time import seconds_between
 from loglens.operators import chunks
 from loglens.operators import oracle_sql as q
 from loglens.operators.ranking import global_rank
+from loglens.session import ensure_checkpoint_dir
+
+
+def _hour_text() -> Column:
+    """``yy/MM/dd HH`` of a timed line; NULL or '' without a possible minute and second.
+
+    Lines are counted by this text and only the few hours of a file are read
+    as times.
+    """
+    text = logs.timestamp_text("value")
+    possible = (F.substring(text, 13, 2) < "60") & (F.substring(text, 16, 2) < "60")
+    return F.when(possible, F.substring(text, 1, 11))
 
 
 def hourly_level_counts(lines: DataFrame) -> DataFrame:
     """``cluster_id, hour_start, log_level, lines`` over timed lines."""
     per_file = (
-        lines.withColumn("log_time", logs.log_time("value")).select(
+        lines.select(
             "file_path",
-            hour_start("log_time").alias("hour_start"),
+            _hour_text().alias("hour_text"),
             logs.log_level("value").alias("log_level"),
         )
-        .groupBy("file_path", "hour_start", "log_level")
+        .groupBy("file_path", "hour_text", "log_level")
         .agg(F.count(F.lit(1)).alias("n"))
-        # Untimed lines form one NULL-hour group per file, dropped after the partial count.
-        .where(F.col("hour_start").isNotNull())
+        # Untimed lines form groups without an hour.  The count in the filter keeps it
+        # after the aggregate; before it, every line would be parsed several times.
+        .withColumn("hour_start", logs.parse_log_time(F.concat("hour_text", F.lit(":00:00"))))
+        .where(F.when(F.col("n") >= 0, F.col("hour_start")).isNotNull())
     )
     return (
         per_file.select(logs.cluster_id().alias("cluster_id"), "hour_start", "log_level", "n")
@@ -70,20 +84,23 @@ def error_spike_hours(lines: DataFrame, sigmas: float = 3.0) -> DataFrame:
     Every hour between a cluster's first and last timed line counts, hours
     without errors as 0; the hour grid per cluster is bounded by its time span.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     per_file = (
-        lines.withColumn("log_time", logs.log_time("value")).select(
+        lines.select(
             "file_path",
-            hour_start("log_time").alias("hour_start"),
+            _hour_text().alias("hour_text"),
             (logs.log_level("value") == "ERROR").alias("is_error"),
         )
-        .groupBy("file_path", "hour_start")
+        .groupBy("file_path", "hour_text")
         .agg(F.count_if("is_error").alias("e"))
-        .where(F.col("hour_start").isNotNull())
+        .withColumn("hour_start", logs.parse_log_time(F.concat("hour_text", F.lit(":00:00"))))
+        .where(F.when(F.col("e") >= 0, F.col("hour_start")).isNotNull())
     )
     hourly = (
         per_file.select(logs.cluster_id().alias("cluster_id"), "hour_start", "e")
         .groupBy("cluster_id", "hour_start")
         .agg(F.sum("e").cast("bigint").alias("error_lines"))
+        .checkpoint()  # one row per cluster and hour, used twice below
     )
     span = hourly.groupBy("cluster_id").agg(
         F.min("hour_start").alias("h0"), F.max("hour_start").alias("h1")
