@@ -133,7 +133,7 @@ def out_of_order_lines(lines: DataFrame, chunk_lines: int = chunks.CHUNK_LINES)
         lines.select("file_path", "line_no", logs.log_time("value").alias("log_time"))
         .where(F.col("log_time").isNotNull())
     )
-    positioned = chunks.distinct_positions_by_chunk(timed, chunk_lines)
+    positioned = chunks.distinct_positions_by_chunk(timed, chunk_lines, chunks.tasks_for(lines))
     return (
         chunks.running_max_by_file(positioned, "log_time", "prior_max_time", include_current=False)
         .where(F.col("log_time") < F.col("prior_max_time"))

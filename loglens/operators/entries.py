@@ -27,7 +27,7 @@ def assemble_entries(
     are also returned as an array (``entry_lines``) in line order.
     """
     distinct = chunks.distinct_positions_by_chunk(
-        lines.select("file_path", "line_no", "value"), chunk_lines
+        lines.select("file_path", "line_no", "value"), chunk_lines, chunks.tasks_for(lines)
     ).withColumn(
         "is_head", F.col("value").rlike(patterns.TIMESTAMP_HEAD)
     )

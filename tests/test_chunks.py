@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from loglens.operators import activity, entries
+from loglens.operators import activity, chunks, entries
 from loglens.sources import tables
 
 from tests.oracle import assert_same_rows
@@ -20,3 +21,16 @@ def test_out_of_order_with_small_chunks(spark, odd_dir, size):
 def test_entries_with_small_chunks(spark, odd_dir, size):
     df = entries.assemble_entries(tables.log_lines(spark, odd_dir), chunk_lines=size)
     assert_same_rows(df, entries.MULTILINE_ENTRY_ASSEMBLY_SQL, odd_dir)
+
+
+def test_tasks_grow_with_the_lines(spark, monkeypatch):
+    """Lines made up for the test: each second one is a minute early."""
+    monkeypatch.setattr(chunks, "TASK_ROWS", 1000, raising=False)
+    lines = spark.range(50_000).select(
+        F.format_string("logs/%d.log", F.col("id") % 50).alias("file_path"),
+        F.floor(F.col("id") / 50).cast("int").alias("line_no"),
+        F.format_string("23/01/01 00:%02d:00 INFO a.B: made up", 1 - F.floor(F.col("id") / 50) % 2).alias("value"),
+    )
+    found = activity.out_of_order_lines(lines, chunk_lines=100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 25_000
+    assert len(found) > 30
