@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import logs
+from loglens.operators import chunks
 from loglens.operators import oracle_sql as q
 from loglens.operators import usage
 from loglens.sinks.versioned import VersionedTable, path_exists
@@ -89,20 +90,23 @@ class LineStore:
     def ingest(self, lines: DataFrame) -> str | None:
         """Ingest the files of ``lines`` not ingested before; returns the batch id.
 
-        The input is read once: the new lines are parsed and written under a
-        fresh batch id, and the quarantine rows and the batch's file list are
+        The new lines are counted, which needs only their files' names, and dealt
+        to tasks of about equal size.  They are parsed and written under a fresh
+        batch id, and the quarantine rows and the batch's file list are
         then taken from that written batch (partition-pruned), not from the
         input again.  The ingest log is written last, which commits the batch.
         """
-        done = self.ingested_files().select("file_path")
-        pending = lines.join(done, "file_path", "left_anti")
+        pending = lines
+        if path_exists(self.spark, self.log_path):
+            pending = lines.join(self.ingested_files().select("file_path"), "file_path", "left_anti")
+        tasks = chunks.tasks_for(pending)
         batch = uuid.uuid4().hex
-        # Range partitioning on (cluster, application, file) gives each task a
+        # Range partitioning on (cluster, application, file, line) gives each task a
         # contiguous slice: few partition folders per task, so few files, while
-        # a hot application still spreads over several tasks.
+        # a hot application or a large file still spreads over several tasks.
         (
-            parse_lines(pending)
-            .repartitionByRange("cluster_id", "application_id", "file_path")
+            parse_lines(pending.repartition(tasks, "file_path", "line_no"))
+            .repartitionByRange(tasks, "cluster_id", "application_id", "file_path", "line_no")
             .withColumn("batch_id", F.lit(batch))
             .write.mode("append")
             .partitionBy("cluster_id", "application_id", "batch_id")

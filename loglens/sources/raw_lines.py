@@ -42,4 +42,5 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     parts = stored.groupBy("file_path", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("file_path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     starts = parts.select("file_path", "part", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
-    return stored.join(starts, ["file_path", "part"]).select("file_path", (F.col("at") + F.col("shift")).alias("line_no"), "value")
+    # Hashing the few starts spares sorting the lines.
+    return stored.join(starts.hint("shuffle_hash"), ["file_path", "part"]).select("file_path", (F.col("at") + F.col("shift")).alias("line_no"), "value")

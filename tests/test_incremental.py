@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
 
 from loglens import runs
-from loglens.operators import usage
+from loglens.operators import chunks, usage
 from loglens.plans import incremental
 from loglens.sources import tables
 
@@ -61,3 +62,14 @@ def test_quarantine_holds_impossible_dates(spark, odd_dir):
 def test_merge_equals_full_timeline(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(runs.timeline_merge_upsert(spark, data_dir), usage.APPLICATION_TIMELINE_SQL, data_dir)
+
+
+def test_a_large_file_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunks, "TASK_ROWS", 1000, raising=False)
+    lines = spark.range(20_000).select(
+        F.lit("logs/application_1_0001/large.log").alias("file_path"), F.col("id").cast("int").alias("line_no"), F.lit("made up for the test").alias("value")
+    )
+    store = incremental.LineStore(spark, str(tmp_path))
+    store.ingest(lines)
+    assert store.table().select("line_no").distinct().count() == store.table().count() == 20_000
+    assert len(glob(f"{store.lines_path}/**/part-*.parquet", recursive=True)) > 10
