@@ -92,6 +92,24 @@ def test_scan_text_logs_reads_files_with_paths(spark):
     assert [(t.cluster_id, t.app_number) for t in timeline] == [("1700000000001", "0007")]
 
 
+def test_scan_text_logs_lists_many_folders_in_a_task(spark, tmp_path):
+    context, key = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    most, before = 16 * context.defaultParallelism, spark.conf.get(key)
+    for i in range(most + 40):
+        (tmp_path / f"app {i}").mkdir()
+        (tmp_path / f"app {i}" / "x.log").write_text(f"{i}\n")
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        lines = scan_text_logs(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(tmp_path)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= most
+    assert sorted(int(r.value) for r in lines.collect()) == list(range(most + 40))
+    assert spark.conf.get(key) == before
+
+
 def test_scan_text_logs_missing_path_fails(spark):
     with pytest.raises(Exception):
         scan_text_logs(spark, "/nonexistent/loglens/path/*.log").count()
